@@ -30,14 +30,23 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(d != 0, signed / F.lit(float(scale)))
 
 
+# English three-letter month abbreviations, January to December, as in `Sep 2011`.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
 def month_year_label(ts: Column) -> Column:
-    """English three-letter month, a space and the four-digit year: `Sep 2011`."""
-    return F.date_format(ts, "MMM yyyy")
+    """English three-letter month, a space and the four-digit year: `Sep 2011`.
+
+    Built from `month` and `year` rather than a date formatter, so it needs no
+    time-zone conversion and stays inside generated code.
+    """
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    return F.concat(F.element_at(names, F.month(ts)), F.lit(" "), year_text(ts))
 
 
 def year_text(ts: Column) -> Column:
     """Four-digit year as text: `2011`."""
-    return F.date_format(ts, "yyyy")
+    return F.lpad(F.year(ts).cast("string"), 4, "0")
 
 
 def parse_compact_date(text: Column) -> Column:

@@ -63,9 +63,13 @@ def session_features(sessions: DataFrame, early_hits: int = EARLY_HITS, test_sha
 NUMERIC = ["is_mobile", "log_visit_number", "early_hits", "early_products", *[f"early_action_{a}" for a in EARLY_ACTIONS]]
 
 
-def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg: float = 0.01) -> tuple[DataFrame, float]:
-    """Scores for every session and the area under the ROC curve on the held-out visitors."""
-    feats = session_features(sessions, early_hits)
+def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg: float = 0.01) -> tuple[DataFrame, float, DataFrame]:
+    """Scores for every session, the area under the ROC curve on held-out visitors, and the cached features.
+
+    The features are cached once because fitting, evaluation and scoring each
+    pass over them; the caller unpersists the third value when done.
+    """
+    feats = session_features(sessions, early_hits).cache()
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["channel", "device_category"], outputCols=["channel_ix", "device_ix"], handleInvalid="keep"),
@@ -87,7 +91,7 @@ def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg:
         "label",
         vector_to_array("probability")[1].alias("score"),
     )
-    return result, auc
+    return result, auc, feats
 
 
 def purchase_propensity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -95,5 +99,8 @@ def purchase_propensity_job(spark: SparkSession, root: str) -> DataFrame:
         "full_visitor_id", "visit_id", "visit_number", "channel_grouping", "device.device_category", "device.is_mobile",
         "totals.transactions", "hits.hit_number", "hits.ecommerce_action.action_type", "hits.product.sku",
     ]
-    scores, auc = purchase_propensity(read_sessions(spark, root, fields))
-    return publish(spark, scores.withColumn("test_auc", F.lit(auc)), "purchase_propensity")
+    scores, auc, feats = purchase_propensity(read_sessions(spark, root, fields))
+    try:
+        return publish(spark, scores.withColumn("test_auc", F.lit(auc)), "purchase_propensity")
+    finally:
+        feats.unpersist()

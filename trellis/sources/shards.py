@@ -50,14 +50,30 @@ def write_day_shards(sessions: DataFrame, shard_root: str) -> None:
     append_new_partitions(sessions.where(valid_compact_date(F.col("date"))), shard_root, "date")
 
 
+def month_globs(shard_root: str, start: str, end: str) -> str:
+    """One glob naming the shard folders of every month from `start` to `end` (`YYYYMMDD` text)."""
+    y, m = int(start[:4]), int(start[4:6])
+    last = (int(end[:4]), int(end[4:6]))
+    months = []
+    while (y, m) <= last:
+        months.append(f"{y:04d}{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return f"{shard_root}/date={{{','.join(months)}}}*"
+
+
 def read_shard_range(
     spark: SparkSession, shard_root: str, start: str, end: str, fields: list[str] | None = None
 ) -> DataFrame:
     """Sessions of the shards whose date lies in `[start, end]`, as one table with the declared schema.
 
-    The range is a partition filter, so folders outside it are never listed
-    or opened; shard names that are not valid dates are rejected.
+    Only the folders of the months in the range are listed (a glob per
+    month), and the exact day range is a partition filter on top, so shards
+    outside the range are never opened; shard names that are not valid dates
+    are rejected.
     """
     schema = WEB_SESSIONS if fields is None else prune(WEB_SESSIONS, ["date", *fields])
-    df = spark.read.schema(schema).option("basePath", shard_root).parquet(shard_root)
+    try:
+        df = spark.read.schema(schema).option("basePath", shard_root).parquet(month_globs(shard_root, start, end))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     return df.where((F.col("date") >= start) & (F.col("date") <= end) & valid_compact_date(F.col("date")))
