@@ -17,6 +17,8 @@ summary with one row per report: its name, row count and location.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,30 @@ from trellis.session import fresh_path, output_root
 from trellis.sources.tables import read_sessions, read_table
 
 
-def _write_all(spark: SparkSession, out: str, reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    rows = []
-    for name, build in reports.items():
+def _write_all(
+    spark: SparkSession, out: str, reports: dict[str, Callable[[], DataFrame]], parallel: int = 4
+) -> DataFrame:
+    """Write every report under `out`, several at a time, and summarise them.
+
+    Reports are independent Spark jobs over shared inputs; submitting a few
+    at once from driver threads overlaps their planning and small final
+    stages instead of leaving executors idle between them.  Row counts of
+    all written reports come from one job at the end.
+    """
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{out}/{name}"
         build().write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, "report string, rows long, path string")
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(write, reports.items()))
+    counts = [
+        spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("report"), F.col("count").alias("rows"), F.lit(path).alias("path"))
+        for name, path in written
+    ]
+    return spark.createDataFrame(reduce(DataFrame.unionByName, counts).collect(), "report string, rows long, path string")
 
 
 def sales_report_batch_job(spark: SparkSession, root: str, year_stock: int = 2011, year_orders: int = 2014) -> DataFrame:

@@ -63,7 +63,7 @@ def session_features(sessions: DataFrame, early_hits: int = EARLY_HITS, test_sha
 NUMERIC = ["is_mobile", "log_visit_number", "early_hits", "early_products", *[f"early_action_{a}" for a in EARLY_ACTIONS]]
 
 
-def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg: float = 0.01) -> tuple[DataFrame, float, DataFrame]:
+def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg: float = 0.01, iterations: int = 25) -> tuple[DataFrame, float, DataFrame]:
     """Scores for every session, the area under the ROC curve on held-out visitors, and the cached features.
 
     The features are cached once because fitting, evaluation and scoring each
@@ -75,7 +75,7 @@ def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg:
             StringIndexer(inputCols=["channel", "device_category"], outputCols=["channel_ix", "device_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["channel_ix", "device_ix"], outputCols=["channel_vec", "device_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*NUMERIC, "channel_vec", "device_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations),
         ]
     )
     train = feats.where(F.col("split") == "train")

@@ -36,13 +36,15 @@ def present_values(spark: SparkSession, root: str, column: str, dtype: T.DataTyp
 def append_new_partitions(df: DataFrame, root: str, column: str) -> None:
     """Append the partitions of `df` by `column` that `root` does not hold yet.
 
-    Rows are clustered by the partition value with a rebalance hint, so each
-    date is written by few tasks and a heavy date is still split across tasks.
+    Rows are clustered by the partition value with a rebalance hint over the
+    session's shuffle partitions, so each date is written by few tasks, the
+    dates are spread over all tasks, and a heavy date is still split.
     """
     spark = df.sparkSession
     dtype = df.schema[column].dataType
     fresh = df.join(present_values(spark, root, column, dtype), column, "left_anti")
-    fresh.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(root)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fresh.hint("rebalance", parts, column).write.mode("append").partitionBy(column).parquet(root)
 
 
 def write_day_shards(sessions: DataFrame, shard_root: str) -> None:
