@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows
+from trellis.operators.pairs import split_key_join
 from trellis.plans import web as W
 from trellis.sources.schemas import WEB_SESSIONS, prune
 
@@ -87,3 +88,18 @@ def test_flatten_drops_sessions_without_products(rows, sessions):
     assert flat.count() == 8
     assert flat.where("full_visitor_id = 'v3'").count() == 0
     assert flat.columns[:3] == ["date", "month", "full_visitor_id"]
+
+
+def test_pairs_are_the_same_when_heavy_visitors_are_split(rows, spark):
+    whole = sorted(tuple(r) for r in W.product_pair_affinity(rows).collect())
+    split = sorted(tuple(r) for r in W.product_pair_affinity(rows, bucket_rows=1).collect())
+    assert whole == split
+
+
+def test_split_key_join_emits_each_pair_once(spark):
+    # made-up keys: "hot" has 50 right rows and 3 left rows, "cold" has one of each
+    left = spark.createDataFrame([("hot", i) for i in range(3)] + [("cold", 9)], "k string, a int")
+    right = spark.createDataFrame([("hot", j) for j in range(50)] + [("cold", 7)], "k string, b int")
+    got = sorted(tuple(r) for r in split_key_join(left, right, "k", bucket_rows=4).collect())
+    expected = sorted([("hot", i, j) for i in range(3) for j in range(50)] + [("cold", 9, 7)])
+    assert got == expected

@@ -27,7 +27,7 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    result = spark.read.parquet(path)
+    result = spark.read.schema(df.schema).parquet(path)
     if partition_by:
         result = result.select(*df.columns)
     if order_by:
