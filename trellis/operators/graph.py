@@ -11,14 +11,17 @@ def min_label_components(edges: DataFrame, checkpoint_every: int = 1, max_iterat
 
     `edges` holds `(group, node)` pairs; two nodes are linked when they share
     a group (for example two products bought by one visitor).  Labels start
-    as the node itself; each round gives every group the smallest label of
-    its nodes and every node the smallest label of its groups.  A round moves
-    a label two hops with two shuffles of the edge list and never pairs nodes
+    as the node itself.  Each round gives every group the smallest label of
+    its nodes and every node the smallest label of its groups, then lets each
+    node take the label of its label (pointer jumping).  A round moves labels
+    at least two hops with two shuffles of the edge list and never pairs nodes
     with each other, so a group with many nodes costs its size, not its
     square.  Groups with a single node link nothing and are dropped from the
-    rounds.  Rounds end when no label changes, after about half the graph's
-    diameter.  Labels are checkpointed to the reliable checkpoint folder, so
-    the lineage stays short and a lost executor recomputes one round at most.
+    rounds.  Rounds end when no label changes; pointer jumping keeps their
+    number near the logarithm of the longest label chain rather than the
+    graph's diameter.  Labels are checkpointed to the reliable checkpoint
+    folder, so the lineage stays short and a lost executor recomputes one
+    round at most.
 
     Returns `node, component, size`.
     """
@@ -36,6 +39,13 @@ def min_label_components(edges: DataFrame, checkpoint_every: int = 1, max_iterat
             F.least("label", F.coalesce("cand", "label")).alias("label"),
             (F.col("cand") < F.col("label")).alias("_changed"),
         )
+        # pointer jumping: a node also takes its label's own label, so chains shorten geometrically
+        parent = step.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
+        step = step.join(parent, "label", "left").select(
+            "node",
+            F.least("label", F.coalesce("_parent", "label")).alias("label"),
+            (F.col("_changed") | (F.col("_parent") < F.col("label"))).alias("_changed"),
+        )
         step = step.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else step.cache()
         changed = step.where(F.col("_changed")).limit(1).count()
         labels = step.select("node", "label")
