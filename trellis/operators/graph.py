@@ -51,5 +51,7 @@ def min_label_components(edges: DataFrame, checkpoint_every: int = 1, max_iterat
         labels = step.select("node", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
