@@ -31,6 +31,7 @@ def min_label_components(edges: DataFrame, checkpoint_every: int = 1, max_iterat
     links = pairs.join(multi, "group", "left_semi").checkpoint(eager=True)
 
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    cached = None  # the previous round's labels when they were cached rather than checkpointed
     for i in range(max_iterations):
         group_label = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         candidate = links.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("cand"))
@@ -48,6 +49,9 @@ def min_label_components(edges: DataFrame, checkpoint_every: int = 1, max_iterat
         )
         step = step.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else step.cache()
         changed = step.where(F.col("_changed")).limit(1).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = step if step.storageLevel.useMemory or step.storageLevel.useDisk else None
         labels = step.select("node", "label")
         if changed == 0:
             break

@@ -34,12 +34,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trell
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    On a cluster this setting names a folder every executor can reach.  Only
-    when it is unset (a local run) is a fresh private folder created and set.
+    On a cluster this setting names a folder every executor can reach, and a
+    cluster session without it is refused: a folder on one machine would not
+    survive the loss of that machine.  Only a local-mode session with the
+    setting unset gets a fresh private folder.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="trellis-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
