@@ -41,16 +41,14 @@ FIT_DAYS = 28
 DAMPING = 0.9
 
 
-def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
-    """Daily new cases for the next `horizon` days per country, from a damped log-linear trend.
-
-    The 7-day mean of new cases (negative corrections clipped to 0) is fitted
-    on its last `fit_days` days by least squares on log(1 + mean); the trend
-    is damped by `damping` per day ahead so a steep recent rise does not
-    explode.  Output: one row per country and day ahead.
-    """
+def _country_daily_cases(cases: DataFrame) -> DataFrame:
+    """Completed daily new cases per country, negative corrections clipped to 0."""
     countries = cases.where(F.col("continent").isNotNull())
-    daily = complete_daily(countries.select("location", "date", F.greatest("new_cases", F.lit(0)).alias("new_cases")), "location", "new_cases")
+    return complete_daily(countries.select("location", "date", F.greatest("new_cases", F.lit(0)).alias("new_cases")), "location", "new_cases")
+
+
+def forecast_daily(daily: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
+    """Forecast `horizon` days past each location's last day of a completed daily series."""
     week = Window.partitionBy("location").orderBy("date").rowsBetween(-6, 0)
     smooth = daily.withColumn("mean7", F.avg("new_cases").over(week))
     last = F.max("date").over(Window.partitionBy("location"))
@@ -80,6 +78,56 @@ def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int
     )
 
 
+def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
+    """Daily new cases for the next `horizon` days per country, from a damped log-linear trend.
+
+    The 7-day mean of new cases (negative corrections clipped to 0) is fitted
+    on its last `fit_days` days by least squares on log(1 + mean); the trend
+    is damped by `damping` per day ahead so a steep recent rise does not
+    explode.  Output: one row per country and day ahead.
+    """
+    return forecast_daily(_country_daily_cases(cases), horizon, fit_days, damping)
+
+
+def case_forecast_accuracy(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
+    """Held-out error of the case forecast per country, against a flat last-week baseline.
+
+    Each country's last `horizon` days are held out: the forecast is fitted
+    on the days before them (the cutoff is the country's last day minus
+    `horizon`) and compared day by day with the clipped new cases reported
+    in the held-out days.  The baseline repeats the mean of the last seven
+    days before the cutoff.  `skill` is 1 - forecast MAE / baseline MAE:
+    positive when the trend beats the baseline, NULL when the baseline is
+    exact.  Countries without a day before the cutoff have no row.
+    """
+    daily = _country_daily_cases(cases)
+    ends = daily.groupBy("location").agg(F.date_sub(F.max("date"), horizon).alias("cutoff_date"))
+    split = daily.join(ends, "location")
+    history = split.where(F.col("date") <= F.col("cutoff_date")).select("location", "date", "new_cases")
+    held_out = split.where(F.col("date") > F.col("cutoff_date")).select(
+        "location", F.col("date").alias("forecast_date"), F.col("new_cases").alias("actual")
+    )
+    baseline = (
+        split.where((F.col("date") <= F.col("cutoff_date")) & (F.col("date") > F.date_sub("cutoff_date", 7)))
+        .groupBy("location")
+        .agg(F.avg("new_cases").alias("baseline_new_cases"))
+    )
+    scored = (
+        forecast_daily(history, horizon, fit_days, damping)
+        .join(held_out, ["location", "forecast_date"])
+        .join(baseline, "location")
+    )
+    errors = scored.groupBy("location", F.col("last_report_date").alias("cutoff_date")).agg(
+        F.count("*").alias("days"),
+        F.sum("actual").alias("actual_new_cases"),
+        F.sum("forecast_new_cases").alias("forecast_new_cases"),
+        F.avg(F.abs(F.col("forecast_new_cases") - F.col("actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("baseline_new_cases") - F.col("actual"))).alias("baseline_mae"),
+    )
+    skill = F.when(F.col("baseline_mae") > 0, 1 - F.col("forecast_mae") / F.col("baseline_mae"))
+    return errors.withColumn("skill", skill)
+
+
 # ---------------------------------------------------------------- reproduction number
 
 # Serial interval of COVID-19 as a gamma distribution: mean 4.7 days, sd 2.9 days
@@ -239,6 +287,11 @@ def case_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, case_forecast(cases), "case_forecast", [F.col("location"), F.col("horizon")])
 
 
+def case_forecast_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    cases = read_table(spark, root, "daily_cases", ["continent", "location", "date", "new_cases"])
+    return publish(spark, case_forecast_accuracy(cases), "case_forecast_accuracy", [F.col("location")])
+
+
 def reproduction_number_estimate_job(spark: SparkSession, root: str) -> DataFrame:
     cases = read_table(spark, root, "daily_cases", ["continent", "location", "date", "new_cases"])
     return publish(spark, reproduction_number(cases), "reproduction_number_estimate", [F.col("location"), F.col("date")])
