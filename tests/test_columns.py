@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from trellis.functions.columns import (
     decimal_key,
+    element_count,
     in_months,
     in_year,
     month_year_label,
@@ -81,3 +82,14 @@ def test_prune_keeps_only_named_paths():
     )
     with pytest.raises(KeyError):
         prune(WEB_SESSIONS, ["totals.nope"])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_element_count_of_null_array_is_zero(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([([1, 2],), ([],), (None,)], "a array<int>")
+        assert [r[0] for r in df.select(element_count(F.col("a"))).collect()] == [2, 0, 0]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -11,6 +11,15 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def element_count(arr: Column) -> Column:
+    """Number of elements of an array, 0 when the array is NULL.
+
+    `size` of a NULL array is -1 or NULL depending on the session's ANSI and
+    legacy settings; this count is the same under all of them.
+    """
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
 def round_ratio(num: Column, den: Column, places: int) -> Column:
     """`num / den` rounded half away from zero to `places` decimals, computed exactly.
 

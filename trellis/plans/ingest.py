@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trellis.functions.columns import parse_compact_date
+from trellis.functions.columns import element_count, parse_compact_date
 from trellis.session import fresh_path, output_root
 from trellis.sources.shards import append_new_partitions, read_shard_range, write_day_shards
 from trellis.sources.tables import read_table
@@ -25,11 +25,11 @@ SUMMARY_SCHEMA = T.StructType(
 def shard_summary(sessions: DataFrame) -> DataFrame:
     """Sessions, hit elements and product elements per shard date, counted without exploding."""
     products = F.aggregate(
-        "hits", F.lit(0).cast("long"), lambda acc, h: acc + F.coalesce(F.size(h["product"]), F.lit(0)).cast("long")
+        "hits", F.lit(0).cast("long"), lambda acc, h: acc + element_count(h["product"]).cast("long")
     )
     return sessions.groupBy("date").agg(
         F.count("*").alias("sessions"),
-        F.sum(F.coalesce(F.size("hits"), F.lit(0))).cast("long").alias("hits"),
+        F.sum(element_count(F.col("hits"))).cast("long").alias("hits"),
         F.sum(products).cast("long").alias("products"),
     ).select("date", parse_compact_date(F.col("date")).alias("session_date"), "sessions", "hits", "products")
 

@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.functions.columns import element_count
 from trellis.sources.sinks import publish
 from trellis.sources.tables import read_sessions
 
@@ -33,13 +34,13 @@ EARLY_ACTIONS = ["0", "1", "2", "3", "4", "5"]
 
 
 def _count_actions(early: Column, action: str) -> Column:
-    return F.size(F.filter(early, lambda h: h["ecommerce_action"]["action_type"] == action)).cast("double")
+    return element_count(F.filter(early, lambda h: h["ecommerce_action"]["action_type"] == action)).cast("double")
 
 
 def session_features(sessions: DataFrame, early_hits: int = EARLY_HITS, test_share: float = TEST_SHARE) -> DataFrame:
     """Per-session early-hit features, label and split."""
     early = F.slice(F.sort_array("hits"), 1, early_hits)
-    products = F.aggregate(early, F.lit(0), lambda acc, h: acc + F.coalesce(F.size(h["product"]), F.lit(0)))
+    products = F.aggregate(early, F.lit(0), lambda acc, h: acc + element_count(h["product"]))
     purchase_hit = F.coalesce(F.exists("hits", lambda h: h["ecommerce_action"]["action_type"] == "6"), F.lit(False))
     tx = F.col("totals.transactions")
     label = F.when(tx >= 1, 1.0).when(tx.isNull() & ~purchase_hit, 0.0)
@@ -52,7 +53,7 @@ def session_features(sessions: DataFrame, early_hits: int = EARLY_HITS, test_sha
         F.coalesce("device.device_category", F.lit("(none)")).alias("device_category"),
         F.coalesce(F.col("device.is_mobile").cast("double"), F.lit(0.0)).alias("is_mobile"),
         F.log1p(F.coalesce("visit_number", F.lit(1))).alias("log_visit_number"),
-        F.size(early).cast("double").alias("early_hits"),
+        element_count(early).cast("double").alias("early_hits"),
         products.cast("double").alias("early_products"),
         *[_count_actions(early, a).alias(f"early_action_{a}") for a in EARLY_ACTIONS],
         label.alias("label"),
