@@ -101,4 +101,4 @@ def decimal_key(text: Column) -> Column:
     matches no dimension row.
     """
     value = text.try_cast("decimal(38,9)")
-    return F.when(value == F.floor(value), value.cast("long"))
+    return F.when(value == F.floor(value), value.try_cast("long"))
