@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows
+
 from trellis.operators.pairs import split_key_join
 from trellis.plans import web as W
 from trellis.sources.schemas import WEB_SESSIONS, prune
@@ -103,3 +104,13 @@ def test_split_key_join_emits_each_pair_once(spark):
     got = sorted(tuple(r) for r in split_key_join(left, right, "k", bucket_rows=4).collect())
     expected = sorted([("hot", i, j) for i in range(3) for j in range(50)] + [("cold", 9, 7)])
     assert got == expected
+
+
+def test_split_key_join_splits_a_key_heavy_on_both_sides(spark):
+    # made-up keys: "hot" has 30 left rows and 40 right rows, "one" is heavy on the left only
+    left = spark.createDataFrame([("hot", i) for i in range(30)] + [("one", i) for i in range(9)], "k string, a int")
+    right = spark.createDataFrame([("hot", j) for j in range(40)] + [("one", 5)], "k string, b int")
+    joined = split_key_join(left, right, "k", bucket_rows=8)
+    got = sorted(tuple(r) for r in joined.collect())
+    expected = sorted([("hot", i, j) for i in range(30) for j in range(40)] + [("one", i, 5) for i in range(9)])
+    assert got == expected
