@@ -11,7 +11,9 @@ summary with one row per report: its name, row count and location.
   once and cached for the fifteen reports.
 * Web: sessions are flattened once into a product-row table partitioned by
   month, which the product-row reports read with partition pruning; the
-  session-total reports share one cached narrow projection of the sessions.
+  session-total reports share one narrow projection of the sessions, also
+  written as a month-partitioned stage table, so a lost executor costs a
+  re-read of that table rather than of the sessions.
 """
 
 from __future__ import annotations
@@ -150,25 +152,29 @@ def web_report_batch_job(spark: SparkSession, root: str) -> DataFrame:
     flat = W.session_product_rows(sessions)
     flat.write.partitionBy("month").parquet(stage)
     rows = spark.read.schema(flat.schema).parquet(stage)
-    totals = sessions.select("date", "full_visitor_id", "traffic_source", "totals").cache()
-    try:
-        reports = {
-            "monthly_traffic": lambda: W.monthly_traffic(totals.where(F.col("date").between(*W.Q1))),
-            "bounce_rate_by_source": lambda: W.bounce_rate_by_source(totals.where(F.col("date").between(*W.JULY))),
-            "bounce_rate_by_source_month": lambda: W.bounce_rate_by_source_month(totals),
-            "daily_unique_visitors": lambda: W.daily_unique_visitors(totals),
-            "revenue_by_source_period": lambda: W.revenue_by_source_period(_in(rows, W.JUNE)),
-            "pageviews_by_purchaser_type": lambda: W.pageviews_by_purchaser_type(_in(rows, W.JUNE_JULY)),
-            "transactions_per_purchaser": lambda: W.transactions_per_purchaser(_in(rows, W.JULY)),
-            "revenue_per_visit": lambda: W.revenue_per_visit(_in(rows, W.JULY)),
-            "also_bought": lambda: W.also_bought(_in(rows, W.JULY)),
-            "conversion_funnel": lambda: W.conversion_funnel(_in(rows, W.Q1)),
-            "conversion_funnel_by_source": lambda: W.conversion_funnel_by_source(_in(rows, W.Q1)),
-            "revenue_by_product_month": lambda: W.revenue_by_product_month(rows),
-            "product_pair_affinity": lambda: W.product_pair_affinity(_in(rows, W.JULY)),
-            "session_purchaser_metrics": lambda: W.session_purchaser_metrics(sessions.where(F.col("date").between(*W.JUNE_JULY))),
-            "funnel_distinct_visitors": lambda: W.funnel_distinct_visitors(sessions.where(F.col("date").between(*W.Q1))),
-        }
-        return _write_all(spark, out, reports)
-    finally:
-        totals.unpersist()
+    totals_stage = f"{out}/_session_totals"
+    narrow = sessions.select(F.substring("date", 1, 6).alias("month"), "date", "full_visitor_id", "traffic_source", "totals")
+    narrow.write.partitionBy("month").parquet(totals_stage)
+    totals = spark.read.schema(narrow.schema).parquet(totals_stage)
+
+    def span(rng: tuple[str, str]) -> DataFrame:
+        return _in(totals, rng).drop("month")
+
+    reports = {
+        "monthly_traffic": lambda: W.monthly_traffic(span(W.Q1)),
+        "bounce_rate_by_source": lambda: W.bounce_rate_by_source(span(W.JULY)),
+        "bounce_rate_by_source_month": lambda: W.bounce_rate_by_source_month(totals.drop("month")),
+        "daily_unique_visitors": lambda: W.daily_unique_visitors(totals.drop("month")),
+        "revenue_by_source_period": lambda: W.revenue_by_source_period(_in(rows, W.JUNE)),
+        "pageviews_by_purchaser_type": lambda: W.pageviews_by_purchaser_type(_in(rows, W.JUNE_JULY)),
+        "transactions_per_purchaser": lambda: W.transactions_per_purchaser(_in(rows, W.JULY)),
+        "revenue_per_visit": lambda: W.revenue_per_visit(_in(rows, W.JULY)),
+        "also_bought": lambda: W.also_bought(_in(rows, W.JULY)),
+        "conversion_funnel": lambda: W.conversion_funnel(_in(rows, W.Q1)),
+        "conversion_funnel_by_source": lambda: W.conversion_funnel_by_source(_in(rows, W.Q1)),
+        "revenue_by_product_month": lambda: W.revenue_by_product_month(rows),
+        "product_pair_affinity": lambda: W.product_pair_affinity(_in(rows, W.JULY)),
+        "session_purchaser_metrics": lambda: W.session_purchaser_metrics(sessions.where(F.col("date").between(*W.JUNE_JULY))),
+        "funnel_distinct_visitors": lambda: W.funnel_distinct_visitors(sessions.where(F.col("date").between(*W.Q1))),
+    }
+    return _write_all(spark, out, reports)
