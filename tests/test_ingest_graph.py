@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from trellis.operators.graph import min_label_components
+from trellis.operators.graph import connected_components, group_links
 from trellis.plans import ingest, web
 from trellis.sources.shards import month_globs, read_shard_range, write_day_shards
 from trellis.sources.tables import read_sessions, read_table
@@ -71,9 +71,17 @@ def _union_find(edges):
 def test_components_small_graph(spark):
     # made-up purchase links: a chain a-b-c through two visitors, a pair d-e, a loner f
     edges = [("v1", "a"), ("v1", "b"), ("v2", "b"), ("v2", "c"), ("v3", "d"), ("v3", "e"), ("v4", "f"), ("v4", "f"), ("v5", None)]
-    df = spark.createDataFrame(edges, "group string, node string")
-    got = {r.node: (r.component, r.size) for r in min_label_components(df).collect()}
-    assert got == _union_find([e for e in edges if e[1] is not None])
+    links = group_links(spark.createDataFrame(edges, "group string, node string"))
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d"}
+
+
+def test_components_of_a_long_chain_a_star_and_no_links(spark):
+    chain = [(i, i + 1) for i in range(200)] + [(i + 1, i) for i in range(50)]
+    star = [(1000, n) for n in range(1001, 1400)] + [(2000, 2000), (None, 3000)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain + star, "a long, b long")).collect()}
+    assert got == {n: 0 if n <= 200 else 1000 for n in [*range(201), *range(1000, 1400)]}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_components_on_sessions_match_union_find(spark):

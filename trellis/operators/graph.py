@@ -1,61 +1,51 @@
-"""Connected components of nodes linked through shared groups (a bipartite graph)."""
+"""Connected components of a graph given as links between nodes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trellis.sources.sinks import stage
 
-def min_label_components(edges: DataFrame, checkpoint_every: int = 1, max_iterations: int = 1000) -> DataFrame:
-    """Label every node with the smallest node of its component.
-
-    `edges` holds `(group, node)` pairs; two nodes are linked when they share
-    a group (for example two products bought by one visitor).  Labels start
-    as the node itself.  Each round gives every group the smallest label of
-    its nodes and every node the smallest label of its groups, then lets each
-    node take the label of its label (pointer jumping).  A round moves labels
-    at least two hops with two shuffles of the edge list and never pairs nodes
-    with each other, so a group with many nodes costs its size, not its
-    square.  Groups with a single node link nothing and are dropped from the
-    rounds.  Rounds end when no label changes; pointer jumping keeps their
-    number near the logarithm of the longest label chain rather than the
-    graph's diameter.  Labels are checkpointed to the reliable checkpoint
-    folder, so the lineage stays short and a lost executor recomputes one
-    round at most.
-
-    Returns `node, component, size`.
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every node of `links` (`a, b`; direction and repeats do not matter) with its component.
+
+    Each round draws a new random order of the nodes, and every node merges into the first node within
+    two links of it.  Links inside a merged node vanish and equal links collapse, so the list shrinks
+    by a constant factor a round, also on long chains and around nodes with very many links.  The
+    choices are minima, which combine before the shuffle.  Each round's choices and remaining links
+    are written as tables, which keeps the lineage short.
+
+    Returns `node, component`, one row per node that has a link to another node; `component` is the
+    smallest node of the component.  Rows with a NULL end and links of a node with itself are ignored.
     """
-    pairs = edges.select("group", "node").where(F.col("group").isNotNull() & F.col("node").isNotNull()).distinct()
-    nodes = pairs.select("node").distinct()
-    multi = pairs.groupBy("group").agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select("group")
-    links = pairs.join(multi, "group", "left_semi").checkpoint(eager=True)
-
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    cached = None  # the previous round's labels when they were cached rather than checkpointed
-    for i in range(max_iterations):
-        group_label = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        candidate = links.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("cand"))
-        step = labels.join(candidate, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("cand", "label")).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
-        )
-        # pointer jumping: a node also takes its label's own label, so chains shorten geometrically
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
-        step = step.join(parent, "label", "left").select(
-            "node",
-            F.least("label", F.coalesce("_parent", "label")).alias("label"),
-            (F.col("_changed") | (F.col("_parent") < F.col("label"))).alias("_changed"),
-        )
-        step = step.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else step.cache()
-        changed = step.where(F.col("_changed")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = step if step.storageLevel.useMemory or step.storageLevel.useDisk else None
-        labels = step.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    spark = links.sparkSession
+    left = stage(spark, links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                 .where("a != b AND a IS NOT NULL").distinct(), "links")
+    choices = []
+    while not left.isEmpty():
+        order = lambda node: F.struct(F.xxhash64(F.lit(len(choices)), node).alias("order"), F.col(node).alias("node"))
+        both = left.union(left.select("b", "a")).toDF("node", "other")
+        near = both.groupBy("node").agg(F.min(order("other")).alias("best")).select("node", F.least("best", order("node")).alias("best"))
+        near = stage(spark, near, "nearest")
+        choice = both.join(near.toDF("other", "best"), "other").groupBy("node").agg(F.min("best").alias("best"))
+        choice = stage(spark, choice.select("node", F.col("best.node").alias("into")), "choices")
+        choices.append(choice)
+        moved = left.join(choice.toDF("a", "_a"), "a").join(choice.toDF("b", "_b"), "b")
+        moved = moved.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
+        left = stage(spark, moved.where("a != b").distinct(), "links")
+    if not choices:
+        return left.toDF("node", "component")
+    root = choices[-1].toDF("node", "root")
+    for choice in reversed(choices[:-1]):
+        root = choice.join(root.toDF("into", "root"), "into", "left").select("node", F.coalesce("root", "into").alias("root"))
+    root = stage(spark, root, "roots")
+    least = root.groupBy("root").agg(F.min("node").alias("component"))
+    return root.join(least, "root").select("node", "component")
+
+
+def group_links(members: DataFrame) -> DataFrame:
+    """Links `a, b` that join the nodes of each group of `members` (`group, node`) through its smallest node."""
+    least = members.groupBy("group").agg(F.min("node").alias("a"))
+    return members.join(least, "group").select("a", F.col("node").alias("b")).distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from trellis.session import fresh_path, output_root
+from trellis.session import checkpoint_root, fresh_path, output_root
 
 
 def publish(
@@ -33,3 +33,13 @@ def publish(
     if order_by:
         result = result.orderBy(*order_by)
     return result
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the shared checkpoint folder and read it back.
+
+    The computation runs once and its lineage ends here, so a lost executor costs a read, not a rerun.
+    """
+    path = fresh_path(f"{checkpoint_root(spark)}/stages", name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
