@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.llm.mixing import mix_sources
 from trellis.llm.ngram_join import similar_documents
+from trellis.llm.pseudonyms import pseudonymise
 from trellis.llm.repeats import repeated_passages
+from trellis.llm.secrets import BASE_RULES, find_secrets, span_text
 from trellis.sources.tables import table_path
 
 
@@ -26,3 +29,25 @@ def repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document inside passages of 35 words that occur elsewhere, and a digest of the rest."""
     found = repeated_passages(_read(spark, root, "documents"), min_words=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words to take from each document so that sources weigh 3, 1 and 2 in turn in a mix of 150 percent of all words."""
+    mix = mix_sources(_read(spark, root, "documents"), weights=[3, 1, 2], share=1.5, most=2.0)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def pseudonymised_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every text with its personal data replaced; the key comes from `spark.trellis.pseudonym.key`."""
+    key = spark.conf.get("spark.trellis.pseudonym.key", "trellis")
+    found = pseudonymise(_read(spark, root, "documents"), key)
+    return found.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), F.array_join("replaced", ",").alias("kinds"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Places of likely credentials in every text, with counts of the three basic kinds."""
+    found = find_secrets(_read(spark, root, "documents"))
+    base = [r.kind for r in BASE_RULES]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    basic = F.filter("spans", lambda s: s["kind"].isin(base))
+    return found.select("doc_id", *[count(k) for k in base], F.sha2(span_text(basic), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
