@@ -5,14 +5,19 @@ Each takes `(spark, root)` and returns one row per document or vector, with dige
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.llm.language import identify_languages, learn_profiles
 from trellis.llm.mixing import mix_sources
 from trellis.llm.ngram_join import similar_documents
+from trellis.llm.pieces import decode_ids, encode_texts
 from trellis.llm.pseudonyms import pseudonymise
 from trellis.llm.repeats import repeated_passages
 from trellis.llm.secrets import BASE_RULES, find_secrets, span_text
+from trellis.llm.toxicity import learn_lexicon, score_toxicity
 from trellis.sources.tables import table_path
 
 
@@ -51,3 +56,37 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     basic = F.filter("spans", lambda s: s["kind"].isin(base))
     return found.select("doc_id", *[count(k) for k in base], F.sha2(span_text(basic), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def piece_digests(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of every text and the text decoded from them, as counts and digests.
+
+    `model_file` defaults to `piece_bpe_32k.model` in the folder that TOKENIZER_DIR names on the driver.
+    """
+    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = encode_texts(_read(spark, root, "documents").select("doc_id", "text"), model).drop("text")
+    digest = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.array_join("ids", ","), 256)})
+    return decode_ids(digest, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _held_out() -> F.Column:
+    """A quarter of the documents, kept from learning to measure what was learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every text, by profiles learned from the labelled documents that are not held out."""
+    docs = _read(spark, root, "documents")
+    profiles = learn_profiles(docs.where(~_held_out()))
+    found = identify_languages(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every text, by a lexicon learned from the labelled documents that are not held out."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    labels = _read(spark, root, "labels").select("doc_id", "toxic")
+    lexicon = learn_lexicon(docs.where(~_held_out()).join(labels, "doc_id"))
+    found = score_toxicity(docs, lexicon)
+    return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
