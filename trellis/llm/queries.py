@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from trellis.llm.language import identify_languages, learn_profiles
 from trellis.llm.mixing import mix_sources
+from trellis.llm.near_vectors import near_duplicate_vectors
 from trellis.llm.ngram_join import similar_documents
 from trellis.llm.pieces import decode_ids, encode_texts
 from trellis.llm.pseudonyms import pseudonymise
 from trellis.llm.repeats import repeated_passages
 from trellis.llm.secrets import BASE_RULES, find_secrets, span_text
 from trellis.llm.toxicity import learn_lexicon, score_toxicity
+from trellis.llm.vector_search import nearest_vectors
 from trellis.sources.tables import table_path
 
 
@@ -90,3 +92,13 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     lexicon = learn_lexicon(docs.where(~_held_out()).join(labels, "doc_id"))
     found = score_toxicity(docs, lexicon)
     return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_duplicate_vectors(_read(spark, root, "embeddings"), least=0.9)
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth one."""
+    return nearest_vectors(_read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
