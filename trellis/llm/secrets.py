@@ -81,9 +81,9 @@ def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """`doc_id, kinds`: the rules whose trigram query a document fulfils, by intersecting postings."""
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     needed = sorted({t for query in queries.values() for piece in query for text in piece for t in text})
-    low = F.lower("text")
+    low = F.col("low")  # a column of its own, so each text is lowered once and not once per trigram
     held = F.filter(F.array(*[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in needed]), lambda t: t.isNotNull())
-    postings = docs.select("doc_id", F.explode(held).alias("trigram"))
+    postings = docs.select("doc_id", F.lower("text").alias("low")).select("doc_id", F.explode(held).alias("trigram"))
     grams = F.col("trigrams")
     every = lambda text: F.size(F.array_except(F.array(*[F.lit(t) for t in sorted(text)]), grams)) == 0
 
