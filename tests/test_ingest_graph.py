@@ -27,12 +27,38 @@ def test_shards_round_trip_and_rerun_writes_each_date_once(spark):
     assert len(day_folders) == read_table(spark, root, "web_sessions").select("date").distinct().count()
 
 
+def test_late_sessions_and_half_stored_dates_are_completed(spark):
+    root = data_root("sf0.001")
+    base = tempfile.mkdtemp(prefix="trellis-shards-")
+    sessions = read_table(spark, root, "web_sessions")
+    total = sessions.count()
+    half = sessions.where("visit_number = 1")
+    write_day_shards(half, f"{base}/s")
+    assert spark.read.parquet(f"{base}/s").count() == half.count() < total
+    for _ in range(2):  # the second run finds nothing to add
+        out = ingest.ingest_session_shards_job(spark, root, "20160101", "20181231", f"{base}/s", f"{base}/t")
+        assert spark.read.parquet(f"{base}/s").count() == total == sum(r.sessions for r in out.collect())
+
+
+def test_summary_follows_late_sessions(spark):
+    root = data_root("sf0.001")
+    base = tempfile.mkdtemp(prefix="trellis-shards-")
+    os.makedirs(f"{base}/early")
+    read_table(spark, root, "web_sessions").where("visit_number = 1").write.parquet(f"{base}/early/web_sessions")
+    days = [f"{base}/s", f"{base}/t"]
+    early = ingest.ingest_session_shards_job(spark, f"{base}/early", "20160101", "20181231", *days).collect()
+    late = ingest.ingest_session_shards_job(spark, f"file://{root}", "20160101", "20181231", *days).collect()
+    assert sum(r.sessions for r in early) < sum(r.sessions for r in late) == read_table(spark, root, "web_sessions").count()
+    assert len({r.date for r in late}) == len(late)
+
+
 def test_invalid_date_text_is_rejected(spark):
     root = data_root("sf0.001")
     base = tempfile.mkdtemp(prefix="trellis-shards-")
     good = read_sessions(spark, root, ["full_visitor_id"]).limit(3)
     bad = good.withColumn("date", F.lit("20170231")).unionByName(good.withColumn("date", F.lit("2017013x")))
-    write_day_shards(good.unionByName(bad), f"{base}/s")
+    write_day_shards(good.unionByName(bad), f"{base}/s", f"{base}/rejects")
+    assert spark.read.parquet(f"{base}/rejects").count() == bad.count()
     folders = sorted(d for d in os.listdir(f"{base}/s") if d.startswith("date="))
     assert "date=20170231" not in folders and "date=2017013x" not in folders
     back = read_shard_range(spark, f"{base}/s", "20160101", "20181231", ["full_visitor_id"])

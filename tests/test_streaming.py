@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from helpers import assert_same_rows
+from trellis.streaming.snapshots import read_latest_snapshot, snapshot_writer
 from trellis.plans import sales, web
 from trellis.sources.tables import read_sessions, read_table
 from trellis.streaming import jobs as J
@@ -100,3 +101,11 @@ def test_revenue_by_source_daily_matches_product_rows(spark, dirs):
         assert got[key][1] == value[1]
         assert (got[key][0] is None and value[0] is None) or abs(got[key][0] - value[0]) < 1e-6
     assert len(got) == s.select("date", "traffic_source.source").distinct().count()
+
+
+def test_unfinished_snapshot_is_not_read(spark, tmp_path):
+    out, rows = str(tmp_path), spark.range(10)
+    snapshot_writer(out)(rows, 3)
+    rows.limit(4).write.parquet(f"{out}/results/4-0")  # a later attempt that was cut off before its commit
+    assert read_latest_snapshot(spark, out, rows.schema).count() == 10
+    assert read_latest_snapshot(spark, f"{out}/none", rows.schema).count() == 0

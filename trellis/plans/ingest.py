@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from trellis.functions.columns import element_count, parse_compact_date
 from trellis.session import fresh_path, output_root
-from trellis.sources.shards import append_new_partitions, read_shard_range, write_day_shards
+from trellis.sources.shards import append_missing_rows, read_shard_range, write_day_shards
 from trellis.sources.tables import read_table
 
 SUMMARY_SCHEMA = T.StructType(
@@ -41,20 +41,24 @@ def ingest_session_shards_job(
     end: str = "20170331",
     shard_root: str | None = None,
     table_root: str | None = None,
+    reject_root: str | None = None,
 ) -> DataFrame:
     """Store sessions as day shards, read back `[start, end]`, write per-date counts partitioned by session date.
 
     Passing the same `shard_root` and `table_root` again resumes an earlier
-    run: dates already stored are skipped, so no date is written twice.
+    run: only missing sessions are added, also to dates already stored.  Sessions
+    whose date text names no day go to `reject_root` (default: beside the shards).
     """
     base = fresh_path(output_root(spark), "ingest_session_shards")
     shard_root = shard_root or f"{base}/shards"
     table_root = table_root or f"{base}/by_session_date"
-    write_day_shards(read_table(spark, root, "web_sessions"), shard_root)
+    write_day_shards(read_table(spark, root, "web_sessions"), shard_root, reject_root or f"{shard_root}-rejects")
     ranged = read_shard_range(spark, shard_root, start, end, ["hits.product.sku"])
-    append_new_partitions(shard_summary(ranged), table_root, "session_date")
-    table = spark.read.schema(SUMMARY_SCHEMA).parquet(table_root)
-    return table.where((F.col("date") >= start) & (F.col("date") <= end)).select(*SUMMARY_SCHEMA.fieldNames()).orderBy("date")
+    append_missing_rows(shard_summary(ranged), table_root, "session_date")
+    table = spark.read.schema(SUMMARY_SCHEMA).parquet(table_root).where((F.col("date") >= start) & (F.col("date") <= end))
+    # late sessions add a newer row for their date, and a date only ever grows
+    latest = table.groupBy("date").agg(F.max(F.struct("sessions", "hits", "products", "session_date")).alias("row"))
+    return latest.select("date", "row.*").select(*SUMMARY_SCHEMA.fieldNames()).orderBy("date")
 
 
 INGEST_SESSION_SHARDS_SQL = """

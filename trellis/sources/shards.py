@@ -2,21 +2,19 @@
 
 Shards are Hive-style folders `date=YYYYMMDD` under one root, so a range read
 is a partition filter on `date` and Spark lists only the matching folders.
-Writers append only the dates a root does not hold yet: a rerun after a stop
-(or a repeated run) writes each date once and never rewrites or deletes an
-existing folder.  A write job becomes visible only when it commits, so a
-stopped run leaves no half-written date behind for the next run to skip.
+Writers compare what a root holds with the source and append only the rows that
+are missing.  A run after a stop, or after more sessions arrived, thus completes
+each date without repeating a row, and no stored file is changed or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trellis.functions.columns import parse_compact_date
 from trellis.sources.schemas import WEB_SESSIONS, prune
+from trellis.sources.tables import path_exists
 
 
 def valid_compact_date(text: F.Column) -> F.Column:
@@ -24,32 +22,29 @@ def valid_compact_date(text: F.Column) -> F.Column:
     return text.rlike(r"^[0-9]{8}$") & parse_compact_date(text).isNotNull()
 
 
-def present_values(spark: SparkSession, root: str, column: str, dtype: T.DataType) -> DataFrame:
-    """Distinct values of partition `column` already committed under `root` (none when `root` is empty)."""
-    try:
-        existing = spark.read.schema(T.StructType([T.StructField(column, dtype)])).parquet(root)
-        return existing.select(column).distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType([T.StructField(column, dtype)]))
+def append_missing_rows(df: DataFrame, root: str, column: str) -> None:
+    """Append the rows of `df` that `root`, partitioned by `column`, does not hold yet, repeats counted.
 
-
-def append_new_partitions(df: DataFrame, root: str, column: str) -> None:
-    """Append the partitions of `df` by `column` that `root` does not hold yet.
-
-    Rows are clustered by the partition value with a rebalance hint over the
-    session's shuffle partitions, so each date is written by few tasks, the
-    dates are spread over all tasks, and a heavy date is still split.
+    A count and a sum of row hashes per partition tell which partitions are incomplete; only those are
+    compared row by row.  Rows are clustered by the partition value with a rebalance hint over the
+    session's shuffle partitions, so each value is written by few tasks and a heavy one is still split.
     """
     spark = df.sparkSession
-    dtype = df.schema[column].dataType
-    fresh = df.join(present_values(spark, root, column, dtype), column, "left_anti")
+    if path_exists(spark, root):
+        stored = spark.read.schema(df.schema).parquet(root).select(*df.columns)
+        content = [F.count("*").alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hashes")]
+        same = df.groupBy(column).agg(*content).intersect(stored.groupBy(column).agg(*content)).select(column)
+        df = df.join(same, column, "left_anti").select(*df.columns).exceptAll(stored.join(same, column, "left_anti").select(*df.columns))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fresh.hint("rebalance", parts, column).write.mode("append").partitionBy(column).parquet(root)
+    df.hint("rebalance", parts, column).write.mode("append").partitionBy(column).parquet(root)
 
 
-def write_day_shards(sessions: DataFrame, shard_root: str) -> None:
-    """Store sessions as one folder per valid `date`; rows with invalid date text are not stored."""
-    append_new_partitions(sessions.where(valid_compact_date(F.col("date"))), shard_root, "date")
+def write_day_shards(sessions: DataFrame, shard_root: str, reject_root: str | None = None) -> None:
+    """Store sessions as one folder per valid `date`; those with other date text go unchanged to `reject_root`."""
+    valid = F.coalesce(valid_compact_date(F.col("date")), F.lit(False))
+    append_missing_rows(sessions.where(valid), shard_root, "date")
+    if reject_root:
+        append_missing_rows(sessions.where(~valid).withColumn("reason", F.lit("invalid_date")), reject_root, "reason")
 
 
 def month_globs(shard_root: str, start: str, end: str) -> str:
@@ -74,8 +69,8 @@ def read_shard_range(
     are rejected.
     """
     schema = WEB_SESSIONS if fields is None else prune(WEB_SESSIONS, ["date", *fields])
-    try:
-        df = spark.read.schema(schema).option("basePath", shard_root).parquet(month_globs(shard_root, start, end))
-    except AnalysisException:
+    months = month_globs(shard_root, start, end)
+    if not spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get().globPath(spark._jvm.org.apache.hadoop.fs.Path(months)).nonEmpty():
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", shard_root).parquet(months)
     return df.where((F.col("date") >= start) & (F.col("date") <= end) & valid_compact_date(F.col("date")))

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from trellis.sources.schemas import SCHEMAS, WEB_SESSIONS, prune
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, asked of the file system it lies on."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(root: str, name: str) -> str:
-    """Location of table `name` under `root`, either `<name>.parquet` or `<name>`."""
-    file_form = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(file_form):
-        return file_form
-    return os.path.join(root, name)
+    """Location of table `name` under `root`, either `<name>.parquet` or `<name>`, on any file system."""
+    file_form = f"{root.rstrip('/')}/{name}.parquet"
+    return file_form if path_exists(SparkSession.active(), file_form) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:

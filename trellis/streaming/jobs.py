@@ -125,7 +125,7 @@ def stream_revenue_by_source_daily_job(
     (day, source) without any revenue at NULL.
     """
     s = _sessions(spark, root, source, ["traffic_source.source", "totals.transactions", "hits.product.revenue"], files_per_trigger)
-    known = F.filter(F.flatten(F.transform("hits", lambda h: h["product"]["revenue"])), lambda r: r.isNotNull())
+    known = F.filter(F.flatten(F.transform("hits", lambda h: F.coalesce(h["product"]["revenue"], F.array().cast("array<bigint>")))), lambda r: r.isNotNull())
     session_revenue = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast("long"), lambda a, r: a + r))
     agg = s.groupBy("date", F.col("traffic_source.source").alias("source")).agg(
         (F.sum(session_revenue) / MICROS).alias("revenue"), F.sum("totals.transactions").alias("transactions")

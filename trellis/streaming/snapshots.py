@@ -1,11 +1,10 @@
 """Exactly-once result tables for streaming aggregates.
 
 A streaming aggregate in complete mode emits its whole result after every
-micro-batch.  `snapshot_writer` stores each emission in a folder of its own,
-`batch=<id>/attempt=<uuid>`; a micro-batch that is replayed after a failure
-writes a second, identical attempt instead of touching the first.  The table
-is the latest batch's first attempt (`read_latest_snapshot`), so a stop and
-restart from the same checkpoint can neither lose nor double count rows.
+micro-batch.  `snapshot_writer` stores each emission in a folder of its own and
+then adds a line to the table of commits.  Readers take the latest commit and
+open only the folder it names, so an attempt that was cut off is never seen,
+and a micro-batch replayed after a failure adds a second, equal result.
 """
 
 from __future__ import annotations
@@ -13,31 +12,34 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trellis.sources.tables import path_exists
+
+COMMIT = "batch long, attempt string"
+
 
 def snapshot_writer(out: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function writing each complete result under `out`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("errorifexists").parquet(f"{out}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        result.write.mode("errorifexists").parquet(f"{out}/results/{batch_id}-{attempt}")
+        done = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT)
+        done.coalesce(1).write.mode("append").parquet(f"{out}/commits")
 
     return write
 
 
 def read_latest_snapshot(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """The newest complete result under `out`; empty with `schema` when no batch has run."""
-    try:
-        snaps = spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    latest = snaps.agg(F.max("batch")).first()[0]
+    commits = f"{out}/commits"
+    latest = None
+    if path_exists(spark, commits):
+        latest = spark.read.schema(COMMIT).parquet(commits).orderBy(F.desc("batch"), "attempt").first()
     if latest is None:
         return spark.createDataFrame([], schema)
-    batch = snaps.where(F.col("batch") == latest)
-    first = batch.agg(F.min("attempt")).first()[0]
-    return batch.where(F.col("attempt") == first).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{out}/results/{latest['batch']}-{latest['attempt']}")
