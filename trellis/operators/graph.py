@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for choice in reversed(choices[:-1]):
         root = choice.join(root.toDF("into", "root"), "into", "left").select("node", F.coalesce("root", "into").alias("root"))
     root = stage(spark, root, "roots")
-    least = root.groupBy("root").agg(F.min("node").alias("component"))
+    # written first: a join of two plain shuffles can be split where one component holds many nodes
+    least = stage(spark, root.groupBy("root").agg(F.min("node").alias("component")), "least")
     return root.join(least, "root").select("node", "component")
 
 
