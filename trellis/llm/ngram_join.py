@@ -109,7 +109,8 @@ def similar_documents(
     alone = F.struct(F.lit(1).alias("kind"), F.col("doc_id").alias("id"))  # an empty set equals no other
     classes = classes.withColumn("class", F.when(F.col("n_shingles") == 0, alone).otherwise(
         F.struct(F.lit(0).alias("kind"), F.coalesce("class", "set_id").alias("id"))))
-    least = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    # written first: a join of two plain shuffles can be split where one class holds many documents
+    least = stage(spark, classes.groupBy("class").agg(F.min("doc_id").alias("component_id")), "least")
     return classes.join(least, "class").select("doc_id", "n_shingles", "component_id")
 
 
