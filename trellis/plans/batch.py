@@ -174,6 +174,8 @@ def web_report_batch_job(spark: SparkSession, root: str) -> DataFrame:
         "conversion_funnel_by_source": lambda: W.conversion_funnel_by_source(_in(rows, W.Q1)),
         "revenue_by_product_month": lambda: W.revenue_by_product_month(rows),
         "product_pair_affinity": lambda: W.product_pair_affinity(_in(rows, W.JULY)),
+        "approx_daily_unique_visitors": lambda: W.approx_daily_unique_visitors(totals.drop("month")),
+        "product_copurchase_components": lambda: W.product_copurchase_components(rows),
         "session_purchaser_metrics": lambda: W.session_purchaser_metrics(sessions.where(F.col("date").between(*W.JUNE_JULY))),
         "funnel_distinct_visitors": lambda: W.funnel_distinct_visitors(sessions.where(F.col("date").between(*W.Q1))),
     }

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trellis.sources.sinks import publish
+from trellis.sources.sinks import publish, stage
 from trellis.sources.tables import read_table
 
 # ---------------------------------------------------------------- calendars
@@ -34,10 +34,35 @@ def complete_daily(series: DataFrame, key: str, value: str) -> DataFrame:
     return days.join(daily, [key, "date"], "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)))
 
 
+# ---------------------------------------------------------------- repaired series
+
+
+def repaired_case_series(cases: DataFrame) -> DataFrame:
+    """Daily cases per country without missing days, each negative correction taken from the latest days before it.
+
+    The repaired total of a day is the lowest running total on that day or later, never below 0.  Totals
+    are windows over the days with a report; the days without one are filled in afterwards.
+    """
+    reports = cases.where("continent IS NOT NULL AND new_cases IS NOT NULL").groupBy("location", "date").agg(F.max("new_cases").alias("reported_cases"))
+    by_day = Window.partitionBy("location").orderBy("date")
+    totals = reports.withColumn("total", F.sum("reported_cases").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    lowest = F.min("total").over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    totals = totals.withColumn("repaired_total", F.greatest(lowest, F.lit(0)))
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), "date")
+    days = totals.withColumn("before", F.lag("repaired_total", 1, 0).over(by_day)).withColumn("until", until)
+    days = days.withColumn("day", F.explode(F.sequence("date", "until")))
+    on_report = F.col("day") == F.col("date")
+    return days.select(
+        "location", F.col("day").alias("date"), F.when(on_report, F.col("reported_cases")).alias("reported_cases"),
+        F.when(on_report, F.col("repaired_total") - F.col("before")).otherwise(0).cast("long").alias("repaired_cases"), "repaired_total",
+    )
+
+
 # ---------------------------------------------------------------- case forecast
 
 FORECAST_DAYS = 14
-FIT_DAYS = 28
+TREND_HALF_LIFE = 3.0  # days after which a report counts half in the trend
+WEEKDAY_HALF_LIFE = 28.0  # the same for the weekday pattern
 DAMPING = 0.9
 
 
@@ -47,49 +72,58 @@ def _country_daily_cases(cases: DataFrame) -> DataFrame:
     return complete_daily(countries.select("location", "date", F.greatest("new_cases", F.lit(0)).alias("new_cases")), "location", "new_cases")
 
 
-def forecast_daily(daily: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
-    """Forecast `horizon` days past each location's last day of a completed daily series."""
-    week = Window.partitionBy("location").orderBy("date").rowsBetween(-6, 0)
-    smooth = daily.withColumn("mean7", F.avg("new_cases").over(week))
-    last = F.max("date").over(Window.partitionBy("location"))
-    recent = smooth.withColumn("_last", last).withColumn("x", F.datediff("date", "_last")).where(F.col("x") > -fit_days)
-    y = F.log1p("mean7")
-    fit = recent.groupBy("location", "_last").agg(
-        F.regr_slope(y, F.col("x").cast("double")).alias("slope"),
-        F.regr_intercept(y, F.col("x").cast("double")).alias("level"),
+def forecast_daily(
+    daily: DataFrame, horizon: int = FORECAST_DAYS, half_life: float = TREND_HALF_LIFE, damping: float = DAMPING,
+    weekday_half_life: float = WEEKDAY_HALF_LIFE,
+) -> DataFrame:
+    """Forecast `horizon` days past each location's last day of a completed daily series.
+
+    All days count, with a weight that halves every `half_life` days of age, so one aggregate per
+    location gives the trend and the weekday pattern.
+    """
+    by_day = Window.partitionBy("location").orderBy("date")
+    aged = daily.select(
+        "location", "date", "new_cases", F.log1p(F.avg("new_cases").over(by_day.rowsBetween(-6, 0))).alias("y"),
+        F.max("date").over(Window.partitionBy("location")).alias("_last"),
+    ).withColumn("x", F.datediff("date", "_last").cast("double"))
+    x, y, w = F.col("x"), F.col("y"), F.pow(F.lit(2.0), F.col("x") / half_life)
+    old = F.pow(F.lit(2.0), F.col("x") / weekday_half_life)
+    cases = old * F.col("new_cases")
+    on = lambda day, value: F.sum(F.when(F.dayofweek("date") == day, value))
+    fit = aged.groupBy("location", "_last").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * x * x).alias("wxx"), F.sum(w * y).alias("wy"), F.sum(w * x * y).alias("wxy"),
+        (F.sum(cases) / F.sum(old)).alias("mean"), F.array(*[on(d, cases) / on(d, old) for d in range(1, 8)]).alias("weekdays"),
         F.count("*").alias("fitted_days"),
     )
-    fit = fit.withColumn("slope", F.coalesce("slope", F.lit(0.0))).withColumn("level", F.coalesce("level", F.lit(0.0)))
+    spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    slope = F.when(F.col("fitted_days") > 1, (F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy")) / spread).otherwise(0.0)
+    fit = fit.withColumn("slope", slope).withColumn("level", (F.col("wy") - F.col("slope") * F.col("wx")) / F.col("w"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    ahead = ahead.withColumn("forecast_date", F.date_add("_last", F.col("horizon")))
     if damping == 1.0:
         steps = F.col("horizon").cast("double")
     else:
         steps = damping * (1 - F.pow(F.lit(damping), F.col("horizon"))) / (1 - damping)
-    forecast = F.greatest(F.expm1(F.col("level") + F.col("slope") * steps), F.lit(0.0))
+    weekday = F.when(F.col("mean") > 0, F.element_at("weekdays", F.dayofweek("forecast_date")) / F.col("mean"))
+    forecast = F.greatest(F.expm1(F.col("level") + F.col("slope") * steps), F.lit(0.0)) * F.coalesce(weekday, F.lit(1.0))
     return ahead.select(
-        "location",
-        F.date_add("_last", F.col("horizon")).alias("forecast_date"),
-        "horizon",
-        forecast.alias("forecast_new_cases"),
-        F.col("_last").alias("last_report_date"),
-        "level",
-        "slope",
-        "fitted_days",
+        "location", "forecast_date", "horizon", forecast.alias("forecast_new_cases"), F.col("_last").alias("last_report_date"),
+        "level", "slope", "fitted_days",
     )
 
 
-def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
+def case_forecast(cases: DataFrame, horizon: int = FORECAST_DAYS, half_life: float = TREND_HALF_LIFE, damping: float = DAMPING) -> DataFrame:
     """Daily new cases for the next `horizon` days per country, from a damped log-linear trend.
 
-    The 7-day mean of new cases (negative corrections clipped to 0) is fitted
-    on its last `fit_days` days by least squares on log(1 + mean); the trend
-    is damped by `damping` per day ahead so a steep recent rise does not
-    explode.  Output: one row per country and day ahead.
+    The trend is a least-squares line through log(1 + 7-day mean) over the whole history, recent days
+    weighing most (negative corrections are clipped to 0).  It is damped by `damping` per day ahead, so a
+    steep recent rise does not explode, and multiplied by the country's weekday pattern.  Output: one row
+    per country and day ahead.
     """
-    return forecast_daily(_country_daily_cases(cases), horizon, fit_days, damping)
+    return forecast_daily(_country_daily_cases(cases), horizon, half_life, damping)
 
 
-def case_forecast_accuracy(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_days: int = FIT_DAYS, damping: float = DAMPING) -> DataFrame:
+def case_forecast_accuracy(cases: DataFrame, horizon: int = FORECAST_DAYS, half_life: float = TREND_HALF_LIFE, damping: float = DAMPING) -> DataFrame:
     """Held-out error of the case forecast per country, against a flat last-week baseline.
 
     Each country's last `horizon` days are held out: the forecast is fitted
@@ -113,7 +147,7 @@ def case_forecast_accuracy(cases: DataFrame, horizon: int = FORECAST_DAYS, fit_d
         .agg(F.avg("new_cases").alias("baseline_new_cases"))
     )
     scored = (
-        forecast_daily(history, horizon, fit_days, damping)
+        forecast_daily(history, horizon, half_life, damping)
         .join(held_out, ["location", "forecast_date"])
         .join(baseline, "location")
     )
@@ -178,7 +212,9 @@ def reproduction_number(
     Λ_t = Σ_k w_k I_{t-k} with serial-interval weights w; over the last
     `window` days R has a gamma posterior with shape a + ΣI and rate
     1/b + ΣΛ.  Rows are reported once the location has a full serial-interval
-    history and some pressure in the window.
+    history and some pressure in the window: earlier, the infectors of the
+    first cases lie before the series, so the pressure would be too low and
+    R too high.
     """
     w = weights or serial_interval_weights()
     countries = cases.where(F.col("continent").isNotNull())
@@ -208,75 +244,83 @@ def reproduction_number(
 
 # ---------------------------------------------------------------- product demand
 
-EWMA_ALPHA = 0.4
-EWMA_MONTHS = 12
-TREND_MONTHS = 6
+DECAY = 0.6  # weight of a month's quantity against that of the month after it
 
 
 def _month_index(ts: str) -> Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def demand_forecast(
-    detail: DataFrame,
-    work_order: DataFrame,
-    alpha: float = EWMA_ALPHA,
-    months: int = EWMA_MONTHS,
-    trend_months: int = TREND_MONTHS,
-    as_of: tuple[int, int] | None = None,
-) -> DataFrame:
+def _month_start(index: Column) -> Column:
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
+
+
+def _weights(months: Column, decay: float) -> Column:
+    """Sum of the weights of so many months."""
+    return (1 - F.pow(F.lit(decay), months)) / (1 - decay)
+
+
+def demand_forecast(detail: DataFrame, work_order: DataFrame, decay: float = DECAY, as_of: tuple[int, int] | None = None) -> DataFrame:
     """Next month's ordered quantity per product with the stock made recently, for work-order planning.
 
-    Order lines are deduplicated on their id (repeated deliveries are not
-    demand) and summed per product and month on a complete month calendar
-    from the product's first sale to the last month of data.  The forecast is
-    an exponentially weighted mean of the last `months` months plus the
-    least-squares trend of the last `trend_months`, floored at 0.  The
-    planning month `as_of` (year, month) defaults to the last month with work
-    orders; lines dated later (late deliveries) are not history yet.
-    `stock_3m` is the mean monthly stocked quantity of the last three months,
-    and `shortfall` the forecast not covered by it.
+    Order lines are deduplicated on their id (repeated deliveries are not demand).  The forecast is the
+    mean monthly quantity since the product's first sale, months without sales included, where each
+    month weighs `decay` times the month after it.  That is a plain sum over the lines, so they are read
+    once.  The planning month `as_of` (year, month) defaults to the last month with work orders; quantity
+    already dated later is given as `later_qty`.  `stock_3m` is the mean monthly stocked quantity of the
+    last three months, and `shortfall` the forecast not covered by it.
     """
     wo = work_order.select("product_id", _month_index("modified_date").alias("m"), "stocked_qty")
     end = (as_of[0] * 12 + as_of[1] - 1) if as_of else wo.agg(F.max("m")).first()[0]
-    lines = detail.dropDuplicates(["sales_order_detail_id"]).select(
-        "product_id", _month_index("modified_date").alias("m"), "order_qty"
+    lines = detail.select("sales_order_detail_id", "product_id", _month_index("modified_date").alias("m"), "order_qty").distinct()
+    age, qty = F.lit(end) - F.col("m"), F.col("order_qty")
+    within = lambda months: F.coalesce(F.sum(F.when((age >= 0) & (age < months), qty)), F.lit(0))
+    sums = lines.groupBy("product_id").agg(
+        F.min("m").alias("first"),
+        F.sum(F.when(age >= 0, qty * F.pow(F.lit(decay), age))).alias("weighted"),
+        within(1).alias("last_month_qty"), within(3).alias("last_3m"),
+        F.coalesce(F.sum(F.when(age < 0, qty)), F.lit(0)).alias("later_qty"),
     )
-    monthly = lines.where(F.col("m") <= end).groupBy("product_id", "m").agg(F.sum("order_qty").alias("qty"))
-    first = monthly.groupBy("product_id").agg(F.min("m").alias("_first"))
-    calendar = first.select("product_id", F.explode(F.sequence("_first", F.lit(end))).alias("m"))
-    full = calendar.join(monthly, ["product_id", "m"], "left").withColumn("qty", F.coalesce("qty", F.lit(0)))
+    months = F.lit(end) - F.col("first") + 1
+    stock = wo.where((F.col("m") > end - 3) & (F.col("m") <= end)).groupBy("product_id").agg((F.sum("stocked_qty") / 3.0).alias("stock_3m"))
+    out = sums.join(stock, "product_id", "left").select(
+        "product_id",
+        _month_start(F.lit(end) + 1).alias("forecast_month"),
+        F.when(months > 0, F.col("weighted") / _weights(months, decay)).otherwise(0.0).alias("forecast_qty"),
+        "last_month_qty",
+        F.when(months > 0, F.col("last_3m") / F.least(months, F.lit(3))).otherwise(0.0).alias("avg_3m"),
+        F.coalesce("stock_3m", F.lit(0.0)).alias("stock_3m"),
+        "later_qty",
+    )
+    return out.withColumn("shortfall", F.greatest(F.col("forecast_qty") - F.col("stock_3m"), F.lit(0.0)))
+
 
+def demand_forecast_accuracy(detail: DataFrame, decay: float = DECAY) -> DataFrame:
+    """Error of the demand forecast in every month from the thirteenth on, against repeating the month before.
+
+    Each month is forecast from earlier lines only, for all products sold before it.  One running sum per
+    product over its months gives all forecasts at once.
+    """
+    lines = detail.select("sales_order_detail_id", "product_id", _month_index("modified_date").alias("m"), "order_qty").distinct()
+    monthly = stage(detail.sparkSession, lines.groupBy("product_id", "m").agg(F.sum("order_qty").alias("qty")), "monthly_demand")
+    begin, end = monthly.agg(F.min("m"), F.max("m")).first()
+    if begin is None:
+        begin, end = 0, 0
+    products = monthly.groupBy("product_id").agg(F.min("m").alias("first"))
+    calendar = products.select("product_id", "first", F.explode(F.sequence("first", F.lit(end))).alias("m"))
+    full = calendar.join(monthly, ["product_id", "m"], "left").withColumn("qty", F.coalesce("qty", F.lit(0)))
     by_month = Window.partitionBy("product_id").orderBy("m")
-    lags = [F.lag("qty", k).over(by_month) for k in range(months)]
-    weights = [alpha * (1 - alpha) ** k for k in range(months)]
-    num = sum(F.lit(wk) * F.coalesce(lag, F.lit(0)) for wk, lag in zip(weights, lags))
-    den = sum(F.when(lag.isNotNull(), F.lit(wk)).otherwise(F.lit(0.0)) for wk, lag in zip(weights, lags))
-    trend_win = by_month.rowsBetween(-(trend_months - 1), 0)
+    age = F.col("m") - F.col("first")
+    grown = F.sum(F.col("qty") * F.pow(F.lit(decay), -age)).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
     scored = full.select(
-        "product_id",
-        "m",
-        "qty",
-        (num / den).alias("level"),
-        F.coalesce(F.regr_slope(F.col("qty").cast("double"), F.col("m").cast("double")).over(trend_win), F.lit(0.0)).alias("trend"),
-        F.avg("qty").over(by_month.rowsBetween(-2, 0)).alias("avg_3m"),
-    ).where(F.col("m") == end)
-
-    stock = (
-        wo.where((F.col("m") > end - 3) & (F.col("m") <= end))
-        .groupBy("product_id")
-        .agg((F.sum("stocked_qty") / 3.0).alias("stock_3m"))
+        "m", "qty", age.alias("age"), (grown * F.pow(F.lit(decay), age - 1) / _weights(age, decay)).alias("forecast"),
+        F.lag("qty").over(by_month).alias("before"),
     )
-    forecast = F.greatest(F.col("level") + F.col("trend"), F.lit(0.0))
-    out = scored.join(stock, "product_id", "left").select(
-        "product_id",
-        F.make_date((F.lit(end + 1) / 12).cast("int"), (F.lit(end + 1) % 12 + 1).cast("int"), F.lit(1)).alias("forecast_month"),
-        forecast.alias("forecast_qty"),
-        F.col("qty").alias("last_month_qty"),
-        "avg_3m",
-        F.coalesce("stock_3m", F.lit(0.0)).alias("stock_3m"),
+    return scored.where((F.col("age") > 0) & (F.col("m") >= begin + 12)).groupBy(_month_start(F.col("m")).alias("month")).agg(
+        F.count("*").alias("products"), F.sum("qty").alias("actual_qty"),
+        F.sum(F.abs(F.col("forecast") - F.col("qty"))).alias("abs_error"),
+        F.sum(F.abs(F.col("before") - F.col("qty"))).cast("double").alias("baseline_abs_error"),
     )
-    return out.withColumn("shortfall", F.greatest(F.col("forecast_qty") - F.col("stock_3m"), F.lit(0.0)))
 
 
 # ---------------------------------------------------------------- jobs
@@ -301,3 +345,13 @@ def demand_forecast_product_month_job(spark: SparkSession, root: str) -> DataFra
     detail = read_table(spark, root, "sales_order_detail", ["sales_order_detail_id", "product_id", "order_qty", "modified_date"])
     work_order = read_table(spark, root, "work_order", ["product_id", "stocked_qty", "modified_date"])
     return publish(spark, demand_forecast(detail, work_order), "demand_forecast_product_month", [F.col("product_id")])
+
+
+def demand_forecast_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    detail = read_table(spark, root, "sales_order_detail", ["sales_order_detail_id", "product_id", "order_qty", "modified_date"])
+    return publish(spark, demand_forecast_accuracy(detail), "demand_forecast_accuracy", [F.col("month")])
+
+
+def repaired_case_series_job(spark: SparkSession, root: str) -> DataFrame:
+    cases = read_table(spark, root, "daily_cases", ["continent", "location", "date", "new_cases"])
+    return publish(spark, repaired_case_series(cases), "repaired_case_series")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions.columns import round_ratio, year_month_text
-from trellis.plans.web import ADD_TO_CART, MICROS, PURCHASE, VIEW
+from trellis.plans.web import ADD_TO_CART, MICROS, PURCHASE, REMOVE_FROM_CART, VIEW
 from trellis.session import checkpoint_root, fresh_path, output_root
 from trellis.sources.schemas import SALES_ORDER_DETAIL
 from trellis.sources.tables import stream_table, table_path
@@ -134,6 +134,34 @@ def stream_revenue_by_source_daily_job(
     return result.orderBy("date", F.col("source").asc_nulls_first())
 
 
+def _open_carts(latest: DataFrame) -> DataFrame:
+    return latest.where("NOT event.cleared").select(
+        "full_visitor_id", "sku", F.col("event.at").alias("added_at"), F.col("event.quantity").alias("quantity")
+    )
+
+
+def stream_abandoned_carts_job(
+    spark: SparkSession, root: str, *, source: str | None = None, out: str | None = None,
+    checkpoint: str | None = None, trigger: dict | None = None, files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Products whose latest cart event of a visitor is an addition: neither removed nor bought since.
+
+    The state is the latest event per visitor and product, a maximum, so sessions may arrive in any order
+    and more than once.  At the same place a removal or purchase comes after an addition.
+    """
+    fields = ["full_visitor_id", "visit_start_time", "hits.hit_number", "hits.ecommerce_action.action_type", "hits.product.sku", "hits.product.quantity"]
+    s = _sessions(spark, root, source, fields, files_per_trigger)
+    hits = s.select("full_visitor_id", "visit_start_time", F.explode("hits").alias("h"))
+    hits = hits.where(F.col("h.ecommerce_action.action_type").isin(ADD_TO_CART, REMOVE_FROM_CART, PURCHASE))
+    events = hits.select("full_visitor_id", "visit_start_time", "h", F.explode("h.product").alias("p")).where("p.sku IS NOT NULL")
+    event = F.struct(
+        F.col("visit_start_time").alias("at"), F.col("h.hit_number").alias("hit_number"),
+        (F.col("h.ecommerce_action.action_type") != ADD_TO_CART).alias("cleared"), F.col("p.quantity").alias("quantity"),
+    )
+    agg = events.groupBy("full_visitor_id", F.col("p.sku").alias("sku")).agg(F.max(event).alias("event"))
+    return _run_aggregate(spark, "stream_abandoned_carts", agg, _open_carts, out, checkpoint, trigger)
+
+
 # ---------------------------------------------------------------- daily cases
 
 
