@@ -3,8 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from trellis.llm.near_vectors import near_duplicate_vectors
+from trellis.llm.near_vectors import near_duplicate_vectors, within_reach
 from trellis.llm.vector_search import nearest_vectors
+from trellis.llm.vectors import centroids
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -26,12 +27,32 @@ def test_near_duplicates(spark):
     for size in (2_000, 40):
         rows = {r.vec_id: r for r in near_duplicate_vectors(table, 0.9, shard_rows=size).collect()}
         assert len(rows) == 606 and all(rows[i].n_links == 0 and rows[i].kept for i in range(1_000, 1_006))
-        if size == 2_000:
-            assert [rows[i].n_links for i in range(600)] == (linked.sum(axis=1) - 1).tolist()
+        assert [rows[i].n_links for i in range(600)] == (linked.sum(axis=1) - 1).tolist()
         assert {rows[i].component_id for i in range(100, 160)} == {100} and {rows[i].component_id for i in range(200, 240)} == {200}
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_a_group_over_many_shards_keeps_its_links(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(900, 32))
+    x[:600] = x[0] + rng.normal(scale=0.25, size=(600, 32))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = near_duplicate_vectors(table, 0.9, shard_rows=60).orderBy("vec_id").collect()
+    assert links.max() > 300 and [r.n_links for r in rows] == links.tolist()
+
+
+def test_shards_out_of_reach_hold_no_partner():
+    rng = np.random.default_rng(5)
+    spots = rng.normal(size=(12, 8)) * 3
+    x = np.concatenate([s + rng.normal(size=(60, 8)) for s in spots])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    home, reach = within_reach(x, centroids(x, 12), 0.9)
+    a, b = np.nonzero(x @ x.T >= 0.9)
+    assert (home[a] != home[b]).any() and reach[a, home[b]].all() and reach.mean() < 0.7
+
+
 def test_nearest_vectors(spark):
     table, x = _table(spark)
     rows = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20).collect()

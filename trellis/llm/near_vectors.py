@@ -1,4 +1,4 @@
-"""Near-duplicate vectors, found by greedy search in a flat, robustly pruned neighbour graph."""
+"""Near-duplicate vectors: an exact join by cosine, in blocks that skip what is too far away."""
 
 from __future__ import annotations
 
@@ -9,144 +9,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trellis.llm.vectors import centroids, matrix, nearest, sample_matrix, usable_vectors
+from trellis.llm.vectors import by_length, centroids, nearest, sample_matrices, usable_vectors
 from trellis.operators.graph import connected_components
 from trellis.sources.sinks import stage
 
-SHARD_ROWS, MOST_SHARDS = 2_000, 16_384
+SHARD_ROWS, MOST_SHARDS = 4_096, 4_096
 SAMPLE_PER_SHARD = 64  # vectors per shard that its centre is fitted on
-OVERLAP = 2  # shards each vector is a node of
-DEGREE, CANDIDATES, SLACK, WELL_KNOWN = 24, 64, 1.2, 8
-BEAM, CLUSTER_ROWS = 32, 8
-AUDIT_ROWS, AUDIT_RECALL = 64, 0.99
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copies", pa.int64()), ("task", pa.string())])
+ROUNDING = 1e-6  # bounds are loosened by this much
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copies", pa.int64())])
 
 
-def prune(distances: np.ndarray, between: np.ndarray, degree: int = DEGREE, slack: float = SLACK) -> np.ndarray:
-    """Choose neighbours of one node from candidates sorted by distance.
+def within_reach(x: np.ndarray, centers: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each unit vector, and a mask of the centres whose shards can hold a partner.
 
-    The nearest is kept, and those that it covers, being much nearer to it than to the node, are dropped;
-    then the next.  What remains points in all directions, so a search does not get stuck.
+    A partner in another shard is nearer to that shard's centre than to this vector's own, so it lies
+    beyond the plane halfway between them.  The mask leaves out only shards whose side of the plane no
+    vector with cosine `least` or more reaches.
     """
-    kept, left = [], np.ones(len(distances), dtype=bool)
-    for i in range(len(distances)):
-        if left[i]:
-            kept.append(i)
-            if len(kept) == degree:
-                break
-            left &= slack * between[i] > distances
-    return np.array(kept, dtype=np.int64)
-
-
-def build_graph(x: np.ndarray) -> list[np.ndarray]:
-    """Pruned neighbour lists of unit vectors, with edges also added in reverse up to twice the degree."""
-    n, lists = len(x), []
-    for at in range(0, n, 512):
-        near = x[at : at + 512] @ x.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -2
-        top = np.argpartition(-near, min(CANDIDATES, n - 1) - 1, axis=1)[:, : min(CANDIDATES, n - 1)] if n > 1 else np.zeros((len(near), 0), int)
-        for row, candidates in zip(near, top):
-            candidates = candidates[np.argsort(-row[candidates], kind="stable")]
-            vectors = x[candidates]
-            lists.append(candidates[prune(1 - row[candidates], 1 - vectors @ vectors.T)])
-    a, b = np.repeat(np.arange(n), [len(l) for l in lists]), np.concatenate([*lists, np.zeros(0, np.int64)]).astype(np.int64)
-    own, back = a * n + b, np.setdiff1d(b * n + a, a * n + b)
-    edges = np.concatenate([own, back])
-    # Nodes that few lists name come first, each spread over its neighbours, so that all can be reached.
-    from_ = back % n
-    shuffled = np.lexsort((np.random.default_rng(n).random(len(back)), from_))
-    turn = np.empty(len(back), dtype=np.int64)
-    turn[shuffled] = np.arange(len(back)) - np.searchsorted(from_[shuffled], from_[shuffled])
-    turn += np.where(np.bincount(b, minlength=n)[from_] < WELL_KNOWN, 0, DEGREE)
-    turn = np.concatenate([np.full(len(own), -1), turn])
-    order = np.lexsort((turn, edges // n))
-    node = edges[order] // n
-    place = np.arange(len(node)) - np.searchsorted(node, node)  # a much-liked node keeps its own list and some of the rest
-    edges = edges[order][(place < 2 * DEGREE) | (turn[order] < 1)]
-    return np.split(edges % n, np.searchsorted(edges // n, np.arange(1, n))) if n else []
-
-
-def medoids(x: np.ndarray) -> np.ndarray:
-    """One node near the centre of each of many small clusters, so no dense region holds all starts."""
-    centers = centroids(x, len(x) // CLUSTER_ROWS + 1, rounds=3)
-    return np.unique(np.concatenate([np.argmax(x @ centers[a : a + 512].T, axis=0) for a in range(0, len(centers), 512)]))
-
-
-def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-    """Mask of the nodes with cosine `least` or more that each query reaches.
-
-    All queries walk at once, each from the medoids nearest to it, following its best node not yet followed, until its
-    `beam` best are followed.  From nodes in range the search then spreads over neighbours in range.
-    """
-    n, m = len(x), len(queries)
-    width = max((len(g) for g in graph), default=0)
-    table = np.full((n + 1, max(width, 1)), n)
-    for i, g in enumerate(graph):
-        table[i, : len(g)] = g
-    padded, rows = np.vstack([x, np.zeros(x.shape[1])]), np.arange(m)
-    beam = min(beam, n)
-    seen = np.zeros((m, n + 1), dtype=bool)
-    seen[:, n] = True
-    starts = medoids(x)
-    near = queries @ x[starts].T
-    best = np.argsort(-near, axis=1, kind="stable")[:, : beam // 2 + 1]
-    ids, scores, open_ = np.full((m, beam), n), np.full((m, beam), -np.inf), np.zeros((m, beam), dtype=bool)
-    ids[:, : best.shape[1]], scores[:, : best.shape[1]], open_[:, : best.shape[1]] = starts[best], np.take_along_axis(near, best, 1), True
-    seen[rows[:, None], starts[best]] = True
-    active = rows
-    while len(active):
-        step = np.argmax(np.where(open_[active], scores[active], -np.inf), axis=1)
-        open_[active, step] = False
-        next_ = table[ids[active, step]]
-        fresh = ~seen[active[:, None], next_]
-        seen[active[:, None], next_] = True
-        score = np.where(fresh, np.einsum("md,mrd->mr", queries[active], padded[next_]), -np.inf)
-        all_ids, all_scores = np.concatenate([ids[active], next_], axis=1), np.concatenate([scores[active], score], axis=1)
-        all_open = np.concatenate([open_[active], fresh], axis=1)
-        best = np.argpartition(-all_scores, beam - 1, axis=1)[:, :beam]
-        ids[active], scores[active] = np.take_along_axis(all_ids, best, 1), np.take_along_axis(all_scores, best, 1)
-        open_[active] = np.take_along_axis(all_open, best, 1) & (scores[active] > -np.inf)
-        active = active[open_[active].any(axis=1)]
-    found = np.zeros((m, n + 1), dtype=bool)
-    in_range = scores >= least
-    q, node = np.repeat(rows, in_range.sum(axis=1)), ids[in_range]
-    found[q, node] = True
-    tried = found.copy()
-    tried[:, n] = True
-    while len(q):
-        fresh_q, fresh_node = [], []
-        for at in range(0, len(q), 50_000):
-            next_ = table[node[at : at + 50_000]]
-            keys = np.unique((q[at : at + 50_000, None] * (n + 1) + next_)[~tried[q[at : at + 50_000, None], next_]])
-            a, b = keys // (n + 1), keys % (n + 1)
-            tried[a, b] = True
-            near = np.einsum("kd,kd->k", queries[a], padded[b]) >= least
-            found[a[near], b[near]] = True
-            fresh_q.append(a[near])
-            fresh_node.append(b[near])
-        q, node = np.concatenate(fresh_q), np.concatenate(fresh_node)
-    return found[:, :n]
-
-
-def audited_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, least: float, beam: int = BEAM) -> np.ndarray:
-    """`range_search` whose beam widens until it finds what a full scan finds for a sample of the queries."""
-    picked = np.linspace(0, len(queries) - 1, min(AUDIT_ROWS, len(queries))).astype(int)
-    truth = queries[picked] @ x.T >= least
-    while True:
-        found = range_search(x, graph, queries, least, beam)
-        if (found[picked] & truth).sum() >= AUDIT_RECALL * truth.sum() or beam >= len(x):
-            return found
-        beam *= 2
+    home, squares = nearest(x, centers, 1)[:, 0], (centers**2).sum(axis=1)
+    own = centers[home]
+    ahead = x @ centers.T - (x * own).sum(axis=1)[:, None]
+    length = np.sqrt(np.maximum(squares + squares[home][:, None] - 2 * own @ centers.T, 0))
+    aside = np.sqrt(np.maximum(length**2 - ahead**2, 0))
+    furthest = np.where(ahead >= least * length, length, least * ahead + max(1 - least**2, 0) ** 0.5 * aside)
+    return home, furthest >= (squares - squares[home][:, None]) / 2 - ROUNDING
 
 
 def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Link vectors whose cosine is `least` or more and name each linked group.
 
-    Equal vectors become one node.  Nodes go to the shards of their nearest centres; each shard builds a
-    pruned graph, and a node's lists from all its shards are united.  Every node then searches its nearest
-    shard, and each link found is checked by the cosine itself.  A shard that a dense region makes too
-    large is cut into parts, all of which its nodes search.  The cut and the beam follow the data; nothing
-    is dropped.
+    Equal vectors become one node.  Nodes go to the shards of their nearest centres, and a shard over
+    `shard_rows` is cut into blocks.  Every two blocks that can hold a link meet in a task of their own,
+    which compares their nodes in full, so no link is missed and each is counted once.  Well separated
+    groups rarely meet; a table without any such structure costs the square of its distinct vectors.
 
     Returns one row per row of `rows` (`vec_id, embedding`; other columns are ignored): `vec_id, n_links`
     (other vectors linked directly), `component_id` (smallest `vec_id` reachable by links, itself included),
@@ -159,62 +54,43 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, shard_rows: int
     nodes = vectors.groupBy("value").agg(F.min(F.struct("vec_id", "vector")).alias("one"), F.count("*").alias("copies"))
     nodes = stage(spark, nodes.select("value", F.col("one.vec_id").alias("node"), F.col("one.vector").alias("vector"), "copies"), "nodes")
     shards = min(MOST_SHARDS, nodes.count() // shard_rows + 1)
-    centers = centroids(sample_matrix(nodes.withColumnRenamed("node", "vec_id"), shards * SAMPLE_PER_SHARD), shards)
+    samples = sample_matrices(nodes.withColumnRenamed("node", "vec_id"), shards * SAMPLE_PER_SHARD)
+    sampled = sum(len(x) for x in samples.values())
+    centers = {size: centroids(x, -(-shards * len(x) // sampled)) for size, x in samples.items()}
+
+    def centers_of(x: np.ndarray) -> np.ndarray:
+        return centers.get(x.shape[1], np.zeros((1, x.shape[1])))  # a length too rare for the sample is one shard
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = nearest(matrix(batch.column("vector")), centers, OVERLAP)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.tolist(), pa.list_(pa.int32()))], names=[*batch.schema.names, "shards"])
-
-    placed = nodes.select("node", "vector", "copies").mapInArrow(assign, "node long, vector array<double>, copies long, shards array<int>")
-    members = placed.select("node", "vector", "copies", F.col("shards")[0].alias("home"), F.explode("shards").alias("shard"))
-    parts = members.groupBy("shard").agg(F.ceil(F.count("*") / (3 * shard_rows)).cast("int").alias("parts"))
-    members = stage(spark, members.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")), "members")
-
-    def build(table: pa.Table) -> pa.Table:
-        ids = table["node"].to_numpy()
-        return pa.table([ids, [ids[g] for g in build_graph(matrix(table["vector"]))]], schema=pa.schema([("node", pa.int64()), ("near", pa.list_(pa.int64()))]))
-
-    lists = members.groupBy("shard", "part").applyInArrow(build, "node long, near array<long>")
-    lists = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-
-    def search(queries: pa.Table, table: pa.Table) -> pa.Table:
-        if not queries.num_rows or not table.num_rows:
-            return _LINKS.empty_table()
-        ids, home, copies = (table[c].to_numpy() for c in ("node", "home", "copies"))
-        order = np.argsort(ids)
-        near = table["near"].combine_chunks()
-        flat, ends = near.flatten().to_numpy(), np.cumsum([len(x) for x in near])
-        at = np.minimum(np.searchsorted(ids[order], flat), len(ids) - 1)
-        here = ids[order][at] == flat  # neighbours from other shards that are not nodes of this one
-        graph = [order[a[h]] for a, h in zip(np.split(at, ends[:-1]), np.split(here, ends[:-1]))]
-        own, q, x = queries["node"].to_numpy(), matrix(queries["vector"]), matrix(table["vector"])
-        shard, part = table["shard"][0].as_py(), table["part"][0].as_py()
-        found = np.concatenate([audited_search(x, graph, q[a : a + 2_000], least) for a in range(0, len(q), 2_000)])
-        place = {int(i): k for k, i in enumerate(own)}
-        both = np.array([place.get(int(i), -1) for i in ids])
-        cols = np.flatnonzero(both >= 0)
-        found[both[cols], cols] = False  # a vector is no link of its own
-        if table["parts"][0].as_py() == 1:  # a link found from one end holds for the other
-            inner = np.zeros((len(own), len(own)), dtype=bool)
-            inner[:, both[cols]] = found[:, cols]
-            found[:, cols] = (inner | inner.T)[:, both[cols]]
-        same_home = home == shard
-        counts = found[:, same_home] @ copies[same_home]
-        some = np.flatnonzero(counts)
-        out = [(own[some], own[some], counts[some], np.full(len(some), f"{shard}:{part}"))]
-        a, b = np.nonzero(found & ~same_home)  # links between shards may be found twice, so they go out one by one
-        weight = queries["copies"].to_numpy()
-        out += [(own[a], ids[b], copies[b], np.full(len(a), "")), (ids[b], own[a], weight[a], np.full(len(a), ""))]
-        tree = _tree(found, np.flatnonzero(found.any(axis=1)), own, ids)
-        out.append((tree[0], tree[1], np.zeros(len(tree[0]), int), np.full(len(tree[0]), "")))
-        return pa.table([np.concatenate([o[i] for o in out]) for i in range(4)], schema=_LINKS)
-
-    asked = members.where("shard = home").select("shard", "node", "vector", "copies", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    asked = asked.toDF(*asked.columns)  # new column identities, as both sides stem from one table
-    links = asked.groupBy("shard", "part").cogroup(members.join(lists, "node").groupBy("shard", "part"))
-    links = stage(spark, links.applyInArrow(search, "a long, b long, copies long, task string").distinct(), "vector_links")
+            for _, x in by_length(batch.column("vector")):
+                home = nearest(x, centers_of(x), 1)[:, 0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), x.shape[1]), pa.int32()), pa.array(home, pa.int32())], names=["size", "home"])
+
+    begins, end = {}, 0  # number of the first block of each shard, by vector length
+    for row in nodes.select("vector").mapInArrow(homes, "size int, home int").groupBy("size", "home").count().orderBy("size", "home").collect():
+        counts = begins.setdefault(row["size"], np.zeros((2, len(centers.get(row["size"], [0]))), dtype=np.int64))
+        counts[:, row["home"]] = end, -(-row["count"] // shard_rows)
+        end += int(counts[1, row["home"]])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_024):
+                part = batch.slice(start, 1_024)
+                for at, x in by_length(part.column("vector")):
+                    picked, (first, blocks) = part.take(pa.array(at)), begins[x.shape[1]]
+                    home, reach = within_reach(x, centers_of(x), least)
+                    own = first[home] + picked.column("value").to_numpy() % blocks[home]
+                    shard_of = np.repeat(np.arange(len(blocks)), blocks)
+                    block = first[shard_of] + np.arange(len(shard_of)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+                    others = pa.array([block[r].tolist() for r in reach[:, shard_of]], pa.list_(pa.int64()))
+                    columns = [*(picked.column(c) for c in ("node", "vector", "copies")), pa.array(own), others]
+                    yield pa.RecordBatch.from_arrays(columns, names=["node", "vector", "copies", "block", "others"])
+
+    routed = nodes.mapInArrow(route, "node long, vector array<double>, copies long, block long, others array<long>")
+    cells = routed.select("node", "vector", "copies", "block", F.explode("others").alias("other"))
+    cells = cells.select("node", "vector", "copies", "block", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
+    links = stage(spark, cells.groupBy("p", "q").applyInArrow(lambda table: _compare(table, least), "a long, b long, copies long"), "vector_links")
 
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("links"))
     groups = connected_components(links.where("a != b").select("a", "b")).withColumnRenamed("component", "first")
@@ -227,6 +103,29 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, shard_rows: int
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id"), (own == F.col("vec_id")).alias("kept"))
 
 
+def _compare(table: pa.Table, least: float) -> pa.Table:
+    """Links between two blocks, or within one: their number for each node, and enough of them to connect all."""
+    block, p, q = table["block"].to_numpy(), table["p"][0].as_py(), table["q"][0].as_py()
+    left, right = np.flatnonzero(block == p), np.flatnonzero(block == q)
+    if not len(left) or not len(right):
+        return _LINKS.empty_table()
+    (_, x), = by_length(table["vector"])
+    ids, copies, other = table["node"].to_numpy(), table["copies"].to_numpy(), x[right].T
+    found = np.concatenate([x[left[at : at + 512]] @ other >= least for at in range(0, len(left), 512)])
+    if p == q:
+        found |= found.T
+        np.fill_diagonal(found, False)  # a vector is no link of its own
+    rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+    found = found[np.ix_(rows, columns)]
+    left, right = left[rows], right[columns]
+    out = [(ids[left], ids[left], found @ copies[right])]
+    if p != q:
+        out.append((ids[right], ids[right], copies[left] @ found))
+    tree = _tree(found, np.arange(len(left)), ids[left], ids[right])
+    out.append((*tree, np.zeros(len(tree[0]), dtype=np.int64)))
+    return pa.table([np.concatenate([o[i] for o in out]) for i in range(3)], schema=_LINKS)
+
+
 def _tree(found: np.ndarray, reach: np.ndarray, own: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same vectors as all links in `found`, at most one per row and column."""
     left_rows, left_columns = np.zeros(len(own), dtype=bool), np.ones(len(ids), dtype=bool)

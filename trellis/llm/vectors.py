@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,20 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def by_length(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of the arrays in a column, the places that have it and their matrix."""
+    lengths = pc.list_value_length(column).to_numpy()
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        yield at, matrix(column if len(at) == len(lengths) else column.take(pa.array(at)))
+
+
+def sample_matrices(rows: DataFrame, most: int) -> dict[int, np.ndarray]:
+    """At most `most` vectors, chosen by a hash of their id, for fitting an index on the driver; one matrix per length."""
+    picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("vector").toArrow()
+    return {x.shape[1]: x for _, x in by_length(picked["vector"])}
+
+
 def sample_matrix(rows: DataFrame, most: int) -> np.ndarray:
     """At most `most` vectors, chosen by a hash of their id, for fitting an index on the driver."""
     picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("vector").toArrow()
