@@ -21,10 +21,11 @@ SOURCE_WEIGHTS = [3, 1, 2]
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language and fill in a missing `lang`.
 
-    Texts that are NULL, empty or without letters go; all others stay.
+    Texts that are NULL, empty or without letters go; all others stay.  Where no row has a `lang` to learn
+    from, it stays NULL.
     """
-    found = identify_languages(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_languages(docs, learn_profiles(docs)).where(F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 import sentencepiece
 
+from corpus_pipeline import known_language
 from trellis.llm.language import identify_languages, learn_profiles
 from trellis.llm.mixing import mix_sources
 from trellis.llm.ngram_join import similar_documents
@@ -98,6 +99,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = _docs(spark, ["some words", "漢字", None, "", "123 !?"])
+    assert [(r.doc_id, r.lang) for r in known_language(spark, docs, "").orderBy("doc_id").collect()] == [(0, None), (1, None)]
+    labelled = known_language(spark, docs.union(_docs(spark, ["some words"], lang="en")), "").collect()
+    assert [r.lang for r in labelled] == ["en"] * 3
+
+
 def test_toxicity(spark):
     # made-up labels: texts with the invented insult "zorgle" are toxic
     rows = [(i, f"word{i % 7}x and " + ("zorgle you" if i % 4 == 0 else "fine day"), int(i % 4 == 0)) for i in range(600)]
