@@ -127,6 +127,24 @@ def test_pseudonyms(spark):
     assert (rows[3].text, rows[4].text, rows[5].text) == (None, "", "clean 12 text")
 
 
+def test_cards_beside_other_numbers(spark):
+    # made-up personal data around a card number with a valid check digit
+    plain, spaced = "4111111111111111", "4111 1111 1111 1111"
+    cases = {
+        f"{plain} 12/27": ["card"], f"{spaced} 123": ["card"], f"{spaced} 10.1.2.3": ["card", "ip"], f"{plain} 2027-12-01": ["card", "date"],
+        f"{plain} 201-555-0123": ["card", "phone"], f"123 {plain}": ["card"], f"{spaced} 12 {spaced} 7": ["card", "card"],
+        f"10.1.2.3 {plain} 12 a@mail.example.com": ["ip", "card", "email"], f"{plain}x": [], f"x{plain}": [], "1 " * 5_000 + "and " + spaced: ["card"], "7" * 50_000: [],
+    }
+    new = {}
+    for row, (text, kinds) in zip(pseudonymise(_docs(spark, list(cases)), "key").orderBy("doc_id").collect(), cases.items()):
+        assert row.replaced == kinds, text[:60]
+        assert (row.text == text) == (not kinds) and len(row.text) >= len(text) - 9
+        if kinds and "card" in kinds:
+            assert plain not in row.text and spaced not in row.text
+        new[text] = row.text
+    assert new[f"{plain} 12/27"].endswith(" 12/27") and new[f"{spaced} 123"].endswith(" 123") and new[f"123 {plain}"].startswith("123 4")
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (i % 50), s) for i, s in enumerate(["hot"] * 900 + ["b"] * 300 + [None] * 300)] + [(5_000, None, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

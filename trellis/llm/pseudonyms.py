@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 _EDGE = r"(?<![\p{L}\p{N}._%+-])"
-# What to look for, in order of trial; cards and dates are checked further before they are replaced.
+# What to look for, in order of trial; dates are checked further before they are replaced.
 PATTERNS = {
     "email": _EDGE + r"[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": _EDGE + r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
     "date": _EDGE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\p{L}\p{N}])",
     "phone": _EDGE + r"(?:(?:\+\d{1,3}|1)[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
-    "card": _EDGE + r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
 }
 # Plus signs and opening brackets may stand before a phone number, so its edge allows them.
 PATTERNS["phone"] = PATTERNS["phone"].replace(_EDGE, r"(?<![\p{L}\p{N}+(])")
 ANY = "|".join(PATTERNS.values())
+# Cards are looked for in what lies between: digits that may go on with numbers that are no part of a card,
+# and the letter behind them, if any, which tells that the last number is none.
+DIGITS = _EDGE + r"(?=\d(?:[ -]?\d){12})\d[0-9 -]*+[\p{L}\p{N}]?"
+CARD_SIZES = range(19, 12, -1)
 FIRST_DAY, DAYS = "1800-01-01", 146_097  # 400 years of the calendar repeat exactly; 146,097 = 27 * 5,411
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 
@@ -100,8 +105,53 @@ def _pseudonym(match: Column, key: str) -> Column:
         known = (F.length(match) == 10) & F.contains(match, F.lit(mark)) & day.between("1800-01-01", "2199-12-31")
         out = out.when(known, pair("date", _date(match, day, pattern, key)))
     out = out.when(match.rlike(f"^(?:{PATTERNS['phone']})$"), pair("phone", _phone(match, key)))
-    card = F.regexp_replace(match, "[^0-9]", "")
-    return out.when((F.length(card) >= 13) & _valid_card(card), pair("card", _card(match, key))).otherwise(pair(None, match))
+    return out.otherwise(pair(None, match))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _cards(run: Column, key: str) -> Column:
+    """`struct(value, n)`: a run of numbers with its card numbers replaced, and how many they are.
+
+    A card starts at the start of the run or behind a blank and ends where a number ends.  The longest one
+    with a valid check digit counts, and the search goes on behind it.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        at, until = state["at"], state["until"]
+        rest = F.substr(run, at + 1, F.lit(2 * CARD_SIZES[0]))
+        sizes = F.array(*[F.regexp_extract(rest, rf"^\d(?:[ -]?\d){{{n - 1}}}(?![\p{{L}}\p{{N}}])", 0) for n in CARD_SIZES])
+        valid = F.filter(sizes, lambda c: (c != "") & _valid_card(F.regexp_replace(c, "[^0-9]", "")))
+
+        def put(card: Column) -> Column:
+            end = F.coalesce(at + F.length(card), until)
+            new = F.when(card.isNotNull(), _card(card, key)).otherwise(F.lit(""))
+            return F.struct(
+                (at + F.length(piece)).alias("at"), end.alias("until"),
+                F.concat(state["value"], new, F.substr(piece, F.greatest(end - at, F.lit(0)) + 1, F.length(piece))).alias("value"),
+                (state["n"] + card.isNotNull().cast("int")).alias("n"),
+            )
+
+        return _let(F.when(at >= until, F.get(valid, F.lit(0))), put)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), F.lit("").alias("value"), F.lit(0).alias("n"))
+    return F.aggregate(F.split(run, r"(?<= )(?=\d)", -1), start, step, lambda s: F.struct(s["value"].alias("value"), s["n"].alias("n")))
+
+
+def _join(gaps: Column, values: Column) -> Column:
+    """Text put together from what lies between the matches and the matches' new values."""
+    return F.array_join(F.zip_with(gaps, values, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+
+
+def _with_cards(gap: Column, key: str) -> Column:
+    """`struct(value, n)` of a text without other personal data."""
+    runs = F.transform(F.regexp_extract_all(gap, F.lit(DIGITS), F.lit(0)), lambda run: _cards(run, key))
+    done = _let(runs, lambda r: F.struct(
+        _join(F.split(gap, DIGITS, -1), F.transform(r, lambda x: x["value"])).alias("value"), F.aggregate(r, F.lit(0), lambda n, x: n + x["n"]).alias("n")))
+    return F.when(gap.rlike(DIGITS), done).otherwise(F.struct(gap.alias("value"), F.lit(0).alias("n")))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -119,6 +169,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     swap = docs.drop("replaced").withColumn("_found", F.when(F.col("text").isNotNull(), found).otherwise(F.array().cast("array<string>")))
     swap = swap.withColumn("_new", F.transform("_found", lambda m: _pseudonym(m, key)))
-    joined = F.array_join(F.zip_with(F.split("text", ANY, -1), F.col("_new"), lambda gap, new: F.concat(gap, F.coalesce(new["value"], F.lit("")))), "")
-    kinds = F.filter(F.transform("_new", lambda n: n["kind"]), lambda k: k.isNotNull())
-    return swap.withColumns({"text": F.when(F.size("_found") > 0, joined).otherwise(F.col("text")), "replaced": kinds}).drop("_found", "_new")
+    swap = swap.withColumn("_gaps", F.transform(F.split("text", ANY, -1), lambda gap: _with_cards(gap, key)))
+    joined = _join(F.transform("_gaps", lambda g: g["value"]), F.transform("_new", lambda n: n["value"]))
+    kinds = F.flatten(F.zip_with("_gaps", "_new", lambda g, n: F.concat(F.array_repeat(F.lit("card"), g["n"]), F.array(n["kind"]))))
+    kinds = F.coalesce(F.filter(kinds, lambda k: k.isNotNull()), F.array().cast("array<string>"))
+    return swap.withColumns({"text": joined, "replaced": kinds}).drop("_found", "_new", "_gaps")
