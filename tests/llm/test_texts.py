@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
 import sentencepiece
@@ -145,6 +146,17 @@ def test_cards_beside_other_numbers(spark):
     assert new[f"{plain} 12/27"].endswith(" 12/27") and new[f"{spaced} 123"].endswith(" 123") and new[f"123 {plain}"].startswith("123 4")
 
 
+def test_dates_with_the_month_first(spark):
+    # made-up dates: all days after the 12th in some years at both ends and in the middle of the range
+    days = [date(y, 1, 1) + timedelta(n) for y in (1800, 1801, 1999, 2000, 2199) for n in range(365)]
+    texts = [f"{d:%m/%d/%Y}" for d in days if d.day > 12]
+    rows = pseudonymise(_docs(spark, [*texts, "13/13/1990", "02/30/1990"]), "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows[:-2]]
+    assert all(r.replaced == ["date"] for r in rows[:-2]) and len(set(new)) == len(texts) and sum(a == b for a, b in zip(new, texts)) < 3
+    assert all(datetime.strptime(t, "%m/%d/%Y").day > 12 for t in new)
+    assert [r.text for r in rows[-2:]] == ["13/13/1990", "02/30/1990"]
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (i % 50), s) for i, s in enumerate(["hot"] * 900 + ["b"] * 300 + [None] * 300)] + [(5_000, None, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

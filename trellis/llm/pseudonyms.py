@@ -25,6 +25,8 @@ DIGITS = _EDGE + r"(?=\d(?:[ -]?\d){12})\d[0-9 -]*+[\p{L}\p{N}]?"
 CARD_SIZES = range(19, 12, -1)
 FIRST_DAY, DAYS = "1800-01-01", 146_097  # 400 years of the calendar repeat exactly; 146,097 = 27 * 5,411
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
+MONTH_FIRST = "MM/dd/yyyy"  # tried where the day cannot come first
+LATE_DAYS, MONTHS = 88_497, 4_800  # days after the 12th of their month in the 400 years; 88,497 = 9 * 9,833
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -95,6 +97,20 @@ def _date(match: Column, day: Column, pattern: str, key: str) -> Column:
     return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), pattern)
 
 
+def _month_first_date(day: Column, key: str) -> Column:
+    """Another date after the 12th, so that it cannot be taken for one of the dates written day first."""
+    first = F.lit(FIRST_DAY).cast("date")
+    before = lambda month: F.datediff(F.add_months(first, month), first) - 12 * month  # late days of all earlier months
+    month = (F.year(day) - int(FIRST_DAY[:4])) * 12 + F.month(day) - 1
+
+    def written(moved: Column) -> Column:
+        near = F.floor(moved * MONTHS / LATE_DAYS).cast("int")
+        months = F.filter(F.sequence(F.greatest(near - 1, F.lit(0)), near + 1), lambda m: before(m) <= moved)
+        return _let(F.array_max(months), lambda m: F.date_format(F.date_add(F.add_months(first, m), moved - before(m) + 12), MONTH_FIRST))
+
+    return _let(feistel((before(month) + F.dayofmonth(day) - 13).cast("long"), 9, 9_833, f"{key}:date").cast("int"), written)
+
+
 def _pseudonym(match: Column, key: str) -> Column:
     """`struct(kind, value)` of one match; the kind is NULL where a check failed and the value stays."""
     pair = lambda kind, value: F.struct(F.lit(kind).cast("string").alias("kind"), value.alias("value"))
@@ -104,6 +120,9 @@ def _pseudonym(match: Column, key: str) -> Column:
         day = F.try_to_timestamp(match, F.lit(pattern)).cast("date")
         known = (F.length(match) == 10) & F.contains(match, F.lit(mark)) & day.between("1800-01-01", "2199-12-31")
         out = out.when(known, pair("date", _date(match, day, pattern, key)))
+    day = F.try_to_timestamp(match, F.lit(MONTH_FIRST)).cast("date")
+    known = (F.length(match) == 10) & F.contains(match, F.lit("/")) & day.between("1800-01-01", "2199-12-31")
+    out = out.when(known, pair("date", _month_first_date(day, key)))
     out = out.when(match.rlike(f"^(?:{PATTERNS['phone']})$"), pair("phone", _phone(match, key)))
     return out.otherwise(pair(None, match))
 
