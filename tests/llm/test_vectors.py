@@ -68,5 +68,7 @@ def test_nearest_vectors(spark):
         assert [(-r.score, r.vec_id) for r in near[i]] == sorted((-r.score, r.vec_id) for r in near[i])
         hits += len(set(best) & {r.vec_id for r in near[i]})
     assert set(near) == set(range(0, 600, 20)) and hits >= 0.9 * 600
+    in_blocks = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20, block_rows=11).collect()  # 30 queries in three blocks
+    assert sorted(r[:3] for r in in_blocks) == sorted(r[:3] for r in rows)
     assert nearest_vectors(table.limit(3), F.col("vec_id") == 0).count() == 2
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0

@@ -15,7 +15,7 @@ from trellis.llm.vectors import centroids, matrix, nearest, sample_matrix, usabl
 SAMPLE_ROWS = 20_000  # vectors the centroids are fitted on; all vectors are indexed
 CENTROIDS = 32  # per half, so the index has the square of it as cells
 SHARE = 0.7  # part of all vectors that a query's cells must hold, found to give a recall above 0.9
-BLOCK_ROWS = 8_192
+BLOCK_ROWS = 8_192  # vectors, and queries, that meet in one task
 
 
 def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
@@ -53,15 +53,16 @@ def _best(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.
 
 
 def nearest_vectors(
-    rows: DataFrame, is_query: Column, k: int = 20, share: float = SHARE, centroid_count: int = CENTROIDS, sample_rows: int = SAMPLE_ROWS
+    rows: DataFrame, is_query: Column, k: int = 20, share: float = SHARE, centroid_count: int = CENTROIDS, sample_rows: int = SAMPLE_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each query row, the `k` other rows with the largest inner product that the index finds.
 
     `rows` has `vec_id, embedding`; `is_query` chooses the queries among them.  Centroids of both vector
     halves are fitted on a bounded sample, every vector is indexed under its pair.  A query visits pairs
     by summed distance until they hold `share` of all vectors, and these are ranked exactly.  Cells with
-    the same first centroid are stored in blocks of bounded size, so one very frequent vector is spread
-    over tasks and each task returns at most `k` rows a query.
+    the same first centroid are stored in blocks of about `block_rows`, so one very frequent vector is spread
+    over tasks and each task returns at most `k` rows a query.  Queries are dealt into blocks of that size too.
 
     Returns `query_id, rank, vec_id, score`, ranks from 1, ties to the smaller `vec_id`.  Vectors that are
     NULL, zero, of unusual length, or hold a NULL or non-finite component neither ask nor answer.  With
@@ -83,7 +84,7 @@ def nearest_vectors(
     sizes = np.zeros((max(len(first), 1), max(len(second), 1)), dtype=np.int64)
     for cell in placed.groupBy("a", "b").count().collect():  # one row per pair of centroids
         sizes[cell["a"], cell["b"]] = cell["count"]
-    parts = np.maximum(1, -(-sizes.sum(axis=1) // BLOCK_ROWS))
+    parts = np.maximum(1, -(-sizes.sum(axis=1) // block_rows))
     wanted = share * sizes.sum()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +115,12 @@ def nearest_vectors(
         return pa.table([ids, found], schema=pa.schema([("query_id", pa.int64()), ("near", pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())])))]))
 
     part = F.pmod(F.xxhash64("vec_id"), F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("a") + 1)).cast("int")
-    blocks = placed.withColumn("part", part).groupBy("a", "part")
-    queries = vectors.where(is_query).mapInArrow(route, "vec_id long, vector array<double>, a int, part int, cells binary")
-    near = queries.groupBy("a", "part").cogroup(blocks).applyInArrow(search, "query_id long, near array<struct<away: double, vec_id: long>>")
+    asking = vectors.where(is_query)
+    turns = max(1, -(-asking.count() // block_rows))
+    blocks = placed.withColumn("part", part).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    queries = asking.mapInArrow(route, "vec_id long, vector array<double>, a int, part int, cells binary")
+    queries = queries.withColumn("turn", F.pmod(F.xxhash64(F.lit("turn"), "vec_id"), F.lit(turns)).cast("int"))
+    near = queries.groupBy("a", "part", "turn").cogroup(blocks.groupBy("a", "part", "turn")).applyInArrow(search, "query_id long, near array<struct<away: double, vec_id: long>>")
     merged = near.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
     return merged.select("query_id", F.posexplode("near").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.away")).alias("score")
