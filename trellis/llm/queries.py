@@ -10,10 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.llm.collocations import collocations
+from trellis.llm.filter_audit import filter_interactions, text_filters
 from trellis.llm.language import identify_languages, learn_profiles
 from trellis.llm.mixing import mix_sources
 from trellis.llm.near_vectors import near_duplicate_vectors
 from trellis.llm.ngram_join import similar_documents
+from trellis.llm.packing import pack_documents
 from trellis.llm.pieces import decode_ids, encode_texts
 from trellis.llm.pseudonyms import pseudonymise
 from trellis.llm.repeats import repeated_passages
@@ -102,3 +105,24 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings by inner product for every twentieth one."""
     return nearest_vectors(_read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_pieces(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pieces of all documents in training sequences of 1,024 tokens, with digests in place of the token ids.
+
+    `tokenizer_file` defaults to `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names on the driver.
+    """
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        packed = pack_documents(_read(spark, root, "documents"), file.read())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    found = collocations(_read(spark, root, "documents"), least=10, longest=3, covered_percent=50, top=2_000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of the filters."""
+    return filter_interactions(_read(spark, root, "documents"), _read(spark, root, "labels"), text_filters())

@@ -48,6 +48,11 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base
     return mix((sums[ends] - sums[starts]) * _power(pow(base, -1, 2**64), len(values) + 1)[starts])
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes."""
+    return _range_hashes(_BYTE_VALUES[data], starts, ends, _BASE)
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: their byte ranges in `data`, and where each text's words start."""
@@ -69,8 +74,12 @@ class Words:
         return _range_hashes(hashes, begins, begins + size, _WINDOW_BASE), begins
 
 
-def slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """Split texts (NULL reads as empty) into words, slice by slice: first row, end row, words."""
+def slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES, also: bytes = b"") -> Iterator[tuple[int, int, Words]]:
+    """Split texts (NULL reads as empty) into words, slice by slice: first row, end row, words.
+
+    The ASCII characters in `also` separate words too.
+    """
+    separator = _SEPARATOR | np.isin(np.arange(256), np.frombuffer(also, np.uint8))
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -81,13 +90,13 @@ def slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) ->
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, "right")) - 1)
-        yield row, end, split_words(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        yield row, end, split_words(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], separator)
         row = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the texts that lie end to end in `data`."""
-    inside = ~_SEPARATOR[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Words of the texts that lie end to end in `data`; `separator` tells which bytes separate them."""
+    inside = ~separator[data]
     edge = np.ones(len(data) + 1, dtype=bool)  # a separator or the edge of a text stands before this byte
     edge[1:-1] = ~inside[:-1]
     edge[offsets] = True
