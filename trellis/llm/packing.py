@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from trellis.llm.words import SLICE_BYTES, hash_ranges
 from trellis.sources.sinks import stage
 
-KNOWN_UNITS = 2_000_000  # ids a task keeps for units it has met; beyond it the store starts afresh
-LONG_UNIT = 64  # bytes; longer units are rare and not kept
+KNOWN_IDS = 8_000_000  # ids a task keeps for units it has met; beyond it the store starts afresh
+CHUNK_BYTES = 50_000  # new units go to the tokenizer in texts of about this size
 ROW_IDS = 4_000_000  # ids that go into one batch of pieces
 _BLANK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _tokenizers: dict[str, "_Units"] = {}
@@ -30,38 +30,47 @@ class _Units:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        tokens = (self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size()))
+        self.widths = np.array([len(t) for t in tokens])  # each letter of a token stands for one byte
         self._reset()
 
     def _reset(self) -> None:
         self.known, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.store = np.zeros(0, np.int32)
 
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        text = data.tobytes()
-        units = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        lengths = np.array([len(i) for i in ids], dtype=np.int64)
-        begins = len(self.store) + np.cumsum(lengths) - lengths
-        self.store = np.concatenate([self.store, np.fromiter((x for i in ids for x in i), np.int32, int(lengths.sum()))])
+    def _learn(self, units: list[bytes], alone: np.ndarray, hashes: np.ndarray) -> None:
+        """Encode new units, many in one text; a unit that is `alone` can't follow the one before it."""
+        ends = np.cumsum([len(u) for u in units])
+        cuts = np.flatnonzero(alone | (np.diff(ends // CHUNK_BYTES, prepend=-1) > 0))
+        texts = [b"".join(units[a:b]).decode() for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(units)])]
+        ids = [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        stops = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
+        starts = np.concatenate(([0], stops[:-1]))
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
-        self.known, self.begins, self.lengths = known[order], np.concatenate([self.begins, begins])[order], np.concatenate([self.lengths, lengths])[order]
+        self.known = known[order]
+        self.begins = np.concatenate([self.begins, len(self.store) + starts])[order]
+        self.lengths = np.concatenate([self.lengths, stops - starts])[order]
+        self.store = np.concatenate([self.store, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the UTF-8 texts that lie end to end in `data`, and the number of ids of each text."""
-        starts = unit_starts(data, offsets)
+        starts, closing = unit_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
         ends = np.append(starts[1:], len(data))
         hashes, first, which = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.store) > KNOWN_UNITS:
+        if len(self.store) > KNOWN_IDS:
             self._reset()
         at = np.searchsorted(self.known, hashes)
         new = np.ones(len(hashes), dtype=bool)
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != hashes[inside]
         if new.any():
-            self._learn(data, starts[first[new]], ends[first[new]], hashes[new])
+            a, b, text = starts[first[new]], ends[first[new]], data.tobytes()
+            alone = ~_BLANK[data[a]] | np.concatenate(([True], ~closing[b[:-1] - 1]))
+            self._learn([text[x:y] for x, y in zip(a.tolist(), b.tolist())], alone, hashes[new])
             at = np.searchsorted(self.known, hashes)
         begins, lengths = self.begins[at][which], self.lengths[at][which]
         total = np.concatenate(([0], np.cumsum(lengths)))
@@ -69,20 +78,18 @@ class _Units:
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
 
-def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where units begin: at the start of each text, and at white space behind anything else.
+def unit_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where units begin: at the start of each text, and at white space behind anything else; and which bytes may end one there.
 
     Bytes that may end a white-space character beyond ASCII count as white space, which only makes a unit longer.
     """
-    blank = _BLANK[data]
-    solid = data > 0x20
-    wide = np.zeros(len(data), dtype=bool)
-    wide[1:] = (data[1:] >= 0x80) & (data[:-1] == 0xC2)
-    wide[2:] |= (data[2:] >= 0x80) & np.isin(data[1:-1], [0x80, 0x81, 0x9A]) & np.isin(data[:-2], [0xE1, 0xE2, 0xE3])
+    closing = data > 0x20
+    closing[1:] &= (data[1:] < 0x80) | (data[:-1] != 0xC2)
+    closing[2:] &= (data[2:] < 0x80) | ~(np.isin(data[1:-1], [0x80, 0x81, 0x9A]) & np.isin(data[:-2], [0xE1, 0xE2, 0xE3]))
     begin = np.zeros(len(data) + 1, dtype=bool)
-    begin[1:-1] = blank[1:] & (solid & ~wide)[:-1]
+    begin[1:-1] = _BLANK[data[1:]] & closing[:-1]
     begin[offsets] = True
-    return np.flatnonzero(begin[:-1])
+    return np.flatnonzero(begin[:-1]), closing
 
 
 def _encoded(texts: pa.Array, definition: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
