@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +56,16 @@ def _split(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[_P
             yield _Phrases(words, np.array([known[x] for x in langs[row:end]], dtype=np.uint64), longest), words, langs[row:end]
 
 
-def _count(docs: DataFrame, table: np.ndarray, scan: int, shards: int, longest: int) -> DataFrame:
+def _send(docs: DataFrame, table: np.ndarray) -> Broadcast[bytes]:
+    return docs.sparkSession.sparkContext.broadcast(zlib.compress(table, 1))
+
+
+def _received(shared: Broadcast[bytes]) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(shared.value), np.uint8)
+
+
+def _count(docs: DataFrame, shared: Broadcast[bytes], scan: int, shards: int, longest: int) -> DataFrame:
     """Occurrences of all active phrases in one shard that have not been counted in it before."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def total(parts: list[tuple[np.ndarray, np.ndarray, int]]) -> pa.RecordBatch:
         keys, since = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -65,7 +74,7 @@ def _count(docs: DataFrame, table: np.ndarray, scan: int, shards: int, longest:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.view(np.int64), sizes[first], since[first].astype(np.int32), n)], names=["key", "size", "since", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        active, parts, held = shared.value, [], 0
+        active, parts, held = _received(shared), [], 0
         for found, _, _ in _split(batches, longest):
             if scan < shards:
                 parts.append((found.keys[0], np.zeros(len(found.owner), dtype=np.uint8), 1))
@@ -112,12 +121,14 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
     spark, table = docs.sparkSession, np.full(1 << slot_bits, NEVER, dtype=np.uint8)
     counting, done, new, scan = None, [], [0], 0
     while scan < shards or any(new[-shards:]):
-        counts = _count(docs, table, scan, shards, longest)
+        shared = _send(docs, table)
+        counts = _count(docs, shared, scan, shards, longest)
         if counting is not None:
             counts = counts.unionByName(counting)
         counts = counts.groupBy("key", "size", "since").agg(F.sum("n").alias("n"))
         ended = F.col("since") <= scan + 1 - shards
         counts = stage(spark, counts.where((F.col("n") >= least) | ~ended), "phrase_counts")
+        shared.destroy()
         done.append(counts.where(ended).select("key", "size", "n"))
         counting = counts.where(~ended)
         scan += 1
@@ -129,17 +140,16 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
     return found, table
 
 
-def _spell(docs: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
-    """Text of every phrase whose key may be in `table`, once per task, with the keys of the phrases inside it.
+def _spell(docs: DataFrame, shared: Broadcast[bytes], longest: int) -> DataFrame:
+    """Text of every phrase whose key may be in the shared table, once per task, with the keys of the phrases inside it.
 
     `lefts` and `rights` hold the two sides of each cut, `inner` all shorter phrases of two words or more.  A
     row without `phrase` gives the number of words of a language in that task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
     schema = "lang string, phrase string, key long, lefts array<long>, rights array<long>, inner array<long>, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        active, totals, seen = shared.value, {}, np.zeros(0, dtype=np.uint64)
+        active, totals, seen = _received(shared), {}, np.zeros(0, dtype=np.uint64)
         for found, words, langs in _split(batches, longest):
             for lang, n in zip(langs, np.diff(words.first).tolist()):
                 totals[lang] = totals.get(lang, 0) + n
@@ -189,7 +199,9 @@ def collocations(
     docs = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counts, table = frequent_phrases(docs, least, longest, shards, slot_bits)
     counts = counts.select("key", "n")
-    spelled = stage(spark, _spell(docs, table, longest), "phrases")
+    shared = _send(docs, table)
+    spelled = stage(spark, _spell(docs, shared, longest), "phrases")
+    shared.destroy()
     phrases = spelled.where("phrase IS NOT NULL").drop("n").dropDuplicates(["key"]).join(counts.withColumnRenamed("n", "a"), "key")
     phrases = stage(spark, phrases, "frequent_phrases")
 
