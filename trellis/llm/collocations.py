@@ -18,8 +18,10 @@ from trellis.sources.sinks import stage
 SHARDS = 3
 SLOT_BITS = 25  # the table of active phrases has this many bits as its index: 32 MB, whatever the corpus
 NEVER = 255
-FLUSH = 4_000_000  # phrases a task gathers before it adds up equal ones
+FLUSH = 2_000_000  # phrases a task gathers before it adds up equal ones
 UNKNOWN = "und"
+SPELLED = 50_000  # phrases spelled out at once
+_SPELLED = ["lang", "phrase", "key", "lefts", "rights", "inner", "n"]
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "key long, size int, since int, n long"
@@ -103,8 +105,8 @@ def _mark(table: np.ndarray, keys: DataFrame, scan: int) -> int:
     slots = keys.select(F.explode(F.array(F.col("key").bitwiseAND(low), F.shiftrightunsigned("key", 32).bitwiseAND(low))).alias("slot"))
     bits = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))
     words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    found = np.unpackbits(words["bits"].to_numpy().view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(bool)
-    slots = (words["at"].to_numpy()[:, None] * 64 + np.arange(64))[found]
+    found = np.flatnonzero(np.unpackbits(words["bits"].to_numpy().view(np.uint8), bitorder="little"))
+    slots = words["at"].to_numpy()[found >> 6] * 64 + (found & 63)
     new = slots[table[slots] == NEVER]
     table[new] = scan
     return len(new)
@@ -153,31 +155,42 @@ def _spell(docs: DataFrame, shared: Broadcast[bytes], longest: int) -> DataFrame
         for found, words, langs in _split(batches, longest):
             for lang, n in zip(langs, np.diff(words.first).tolist()):
                 totals[lang] = totals.get(lang, 0) + n
-            keys = [k.view(np.int64) for k in found.keys]
-            rows = []
             for size in range(2, longest + 1):
                 at = np.flatnonzero(found.whole[size - 1] & (_since(active, found.keys[size - 1]) < NEVER))
                 new, first = np.unique(found.keys[size - 1][at], return_index=True)
                 fresh = ~np.isin(new, seen)
                 seen = np.concatenate([seen, new[fresh]]) if len(seen) < FLUSH else new
-                for i in at[first[fresh]].tolist():
-                    text = b" ".join(words.data[words.starts[j] : words.ends[j]].tobytes() for j in range(i, i + size)).lower()
-                    rows.append((
-                        langs[found.owner[i]], text.decode(), int(keys[size - 1][i]), [int(keys[c - 1][i]) for c in range(1, size)],
-                        [int(keys[size - c - 1][i + c]) for c in range(1, size)],
-                        [int(keys[s - 1][j]) for s in range(2, size) for j in range(i, i + size - s + 1)], None,
-                    ))
-            if rows:
-                yield _batch(rows)
+                at = at[first[fresh]]
+                for begin in range(0, len(at), SPELLED):
+                    yield _spelled(found, words, langs, at[begin : begin + SPELLED], size)
         if totals:
-            yield _batch([(lang, None, None, None, None, None, n) for lang, n in totals.items()])
+            nothing = [pa.nulls(len(totals), t) for t in (pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 3)]
+            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), *nothing, pa.array(list(totals.values()), pa.int64())], names=_SPELLED)
 
-    keys = pa.list_(pa.int64())
-    types = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("key", pa.int64()), ("lefts", keys), ("rights", keys), ("inner", keys), ("n", pa.int64())])
-    _batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), types)], schema=types)
     return docs.mapInArrow(run, schema)
 
 
+def _spelled(found: _Phrases, words: Words, langs: list[str], at: np.ndarray, size: int) -> pa.RecordBatch:
+    """Texts and inner keys of the phrases of `size` words that start at the words `at`."""
+    bounds = [(words.starts[at + j].tolist(), words.ends[at + j].tolist()) for j in range(size)]
+    data = words.data.tobytes()
+    parts = [[data[a:b] for a, b in zip(*ends)] for ends in bounds]
+    texts = pa.array([b" ".join(p).lower() for p in zip(*parts)], pa.binary()).cast(pa.string())  # bytes: only A-Z change
+
+    def keys(places: list[tuple[int, int]]) -> pa.Array:
+        """For each phrase the keys of the phrases inside it, given by first word and size."""
+        columns = [found.keys[n - 1][at + j].view(np.int64) for j, n in places]
+        flat = np.stack(columns, axis=1).reshape(-1) if columns else np.zeros(0, np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * len(places)), pa.array(flat))
+
+    cuts = range(1, size)
+    inner = [(j, n) for n in range(2, size) for j in range(size - n + 1)]
+    return pa.RecordBatch.from_arrays([
+        pa.array([langs[i] for i in found.owner[at].tolist()], pa.string()), texts, pa.array(found.keys[size - 1][at].view(np.int64)),
+        keys([(0, c) for c in cuts]), keys([(c, size - c) for c in cuts]), keys(inner), pa.nulls(len(at), pa.int64()),
+    ], names=_SPELLED)
+
+
 def collocations(
     docs: DataFrame, least: int = 10, longest: int = 3, covered_percent: int = 50, top: int = 2_000,
     shards: int = SHARDS, slot_bits: int = SLOT_BITS,
