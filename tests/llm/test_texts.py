@@ -6,10 +6,12 @@ import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 import sentencepiece
 
 from corpus_pipeline import known_language
+from trellis.llm import shared
 from trellis.llm.language import identify_languages, learn_profiles
 from trellis.llm.mixing import mix_sources
 from trellis.llm.ngram_join import similar_documents
@@ -41,7 +43,9 @@ def texts():
             "\x0b".join(passage * 2), " ".join(prose(30_000)), "x" * 50_000, " ".join(["same"] * 40)]
 
 
-def test_repeated_passages(spark, texts):
+@pytest.mark.parametrize("wide", [shared.MOST_RANGES, 4])
+def test_repeated_passages(spark, texts, wide, monkeypatch):
+    monkeypatch.setattr(shared, "MOST_RANGES", wide)  # chunks beyond this number exchange fingerprints in two steps
     size = 9
     out = {r.doc_id: r for r in repeated_passages(_docs(spark, texts), size, chunk_bytes=20_000).collect()}
     split = [WORD.findall(t or "") for t in texts]
@@ -57,8 +61,9 @@ def test_repeated_passages(spark, texts):
         assert {i for a, b in row.repeats for i in range(a, b)} == gone
 
 
-@pytest.mark.parametrize("block_rows", [1_500, 3])
-def test_similar_documents(spark, texts, block_rows):
+@pytest.mark.parametrize("block_rows, wide", [(1_500, shared.MOST_RANGES), (3, 4)])
+def test_similar_documents(spark, texts, block_rows, wide, monkeypatch):
+    monkeypatch.setattr(shared, "MOST_RANGES", wide)
     got = similar_documents(_docs(spark, texts), 3, 85, chunk_bytes=20_000, block_rows=block_rows).collect()
     sets = []
     for text in texts:
@@ -73,12 +78,24 @@ def test_similar_documents(spark, texts, block_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_rows_exchanged_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(shared, "MOST_RANGES", 4)
+    sent = {}
+    for chunks in (16, 32):
+        rng = np.random.default_rng(3)
+        own = [np.unique(rng.integers(0, 2**48, 300).astype(np.uint64)) for _ in range(chunks)]
+        rows = [r for c, v in enumerate(own) for r in shared.send(c, v, np.full(len(v), shared.INDEXED, np.uint8), shared.wide_ranges(chunks), 48).to_pylist()]
+        sent[chunks] = len(rows)
+        assert shared.answers(spark.createDataFrame(rows, shared.SENT), chunks, 48).count() == 0  # nothing has a second place
+    assert sent[32] == 2 * sent[16]
+
+
 def test_piece_round_trip_matches_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
         model = file.read()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    odd = ["  two  blanks ", "▁mark▁", "😀 𝔸 \x00", "aaaaaaa", "training" * 30, " " * 40 + "x"]
+    odd = ["  two  blanks ", "▁mark▁", "😀 𝔸 \x00", "aaaaaaa", "training" * 30, " " * 40 + "x", "".join(random.Random(6).choices("abcdeghilmnorstu漢é", k=5_000))]
     docs = _docs(spark, texts + odd)
     for row in decode_ids(encode_texts(docs, model), model).collect():
         ids = library.encode(row.text or "")

@@ -72,3 +72,16 @@ def test_nearest_vectors(spark):
     assert sorted(r[:3] for r in in_blocks) == sorted(r[:3] for r in rows)
     assert nearest_vectors(table.limit(3), F.col("vec_id") == 0).count() == 2
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_two_lengths(spark):
+    rng = np.random.default_rng(4)
+    x = [*rng.normal(size=(60, 8)).tolist(), *rng.normal(size=(30, 5)).tolist()]
+    x[61], x[3] = x[60], x[2]
+    table = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
+    rows = {r.vec_id: r for r in near_duplicate_vectors(table).collect()}
+    assert (rows[61].component_id, rows[61].n_links, rows[3].component_id) == (60, 1, 2)
+    near = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 20 == 0, k=200).collect():
+        near.setdefault(r.query_id, set()).add(r.vec_id)
+    assert near == {q: {i for i in (range(60) if q < 60 else range(60, 90)) if i != q} for q in (0, 20, 40, 60, 80)}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1_024
 UNKNOWN = "und"
 SLICE_CHARS, GROUP = 2_000_000, 256
+KINDS = 16_384  # n-grams whose vectors are held at once
 _letters: dict[str, np.ndarray] = {}
 
 
@@ -57,14 +58,20 @@ def document_vectors(texts: list[str], dimensions: int, seed: int) -> np.ndarray
     else:
         kinds, grams = np.unique(grams, return_inverse=True)
     letter = _letter_vectors(points, dimensions, seed)
-    bound = np.roll(letter, 2, axis=1)[kinds // size**2] * np.roll(letter, 1, axis=1)[kinds // size % size] * letter[kinds % size]
-    out = np.zeros((len(low), dimensions), dtype=np.float32)
-    owner, bound = owner[middle], bound.astype(np.float32)
-    for at in range(0, len(low), GROUP):  # counts of n-grams per text, times their vectors
-        a, b = np.searchsorted(owner, (at, at + GROUP))
-        rows = min(GROUP, len(low) - at)
-        counts = np.bincount((owner[a:b] - at) * len(kinds) + grams[a:b], minlength=rows * len(kinds))
-        out[at : at + rows] = counts.reshape(rows, -1).astype(np.float32) @ bound
+    turned = np.roll(letter, 2, axis=1), np.roll(letter, 1, axis=1), letter
+    out, owner = np.zeros((len(low), dimensions), dtype=np.float32), owner[middle]
+    order = np.argsort(grams // KINDS, kind="stable") if len(kinds) > KINDS else slice(None)
+    grams, owner = grams[order], owner[order]
+    for first in range(0, len(kinds), KINDS):  # bind some n-grams, then add them up: counts per text, times their vectors
+        of = kinds[first : first + KINDS]
+        bound = (turned[0][of // size**2] * turned[1][of // size % size] * turned[2][of % size]).astype(np.float32)
+        a, b = np.searchsorted(grams // KINDS, (first // KINDS, first // KINDS + 1)) if len(kinds) > KINDS else (0, len(grams))
+        for at in range(0, len(low), GROUP):
+            c, d = a + np.searchsorted(owner[a:b], (at, at + GROUP))
+            rows = min(GROUP, len(low) - at)
+            if d > c:
+                counts = np.bincount((owner[c:d] - at) * len(of) + grams[c:d] - first, minlength=rows * len(of))
+                out[at : at + rows] += counts.reshape(rows, -1).astype(np.float32) @ bound
     norm = np.linalg.norm(out, axis=1, keepdims=True)
     return np.divide(out, norm, out=np.zeros_like(out), where=norm > 0)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.sources.sinks import stage
+
 WORD = r"[^\x20\x09-\x0D]+"
 OFFSETS = 64  # random offsets tried per source; the one that comes nearest to the target is taken
 
@@ -15,7 +17,8 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     `weights` repeat over the sources in code point order, NULL last.  All targets together are `share`
     of all words, split by weight; a target stops at `most` times its source's size and the excess goes
     to the others by weight, until none is above.  Sources filled first have the least room per unit of
-    weight, so one pass in that order finds the common level at which the others stop.
+    weight, so one pass in that order finds the common level at which the others stop.  One task orders the
+    sources, which are few beside the documents.
     """
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
@@ -51,6 +54,7 @@ def mix_sources(
     tables and seeds give equal results.  An empty table gives an empty result.
     """
     rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rows = stage(docs.sparkSession, rows, "document_sizes")  # the texts are read once
     rows = rows.withColumn("step", F.floor(2 * F.log2(F.col("size") + 1)).cast("int"))
     keys = ["source", "step", "part"]
     same = lambda a, b, names: [a[n].eqNullSafe(b[n]) for n in names]

@@ -45,8 +45,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.9, shard_rows: int
 
     Returns one row per row of `rows` (`vec_id, embedding`; other columns are ignored): `vec_id, n_links`
     (other vectors linked directly), `component_id` (smallest `vec_id` reachable by links, itself included),
-    `kept` (it is that smallest one).  Vectors that are NULL, zero, of unusual length, or hold a NULL or
-    non-finite component link with nothing.  An empty table gives an empty result.
+    `kept` (it is that smallest one).  Vectors link with those of their own length only; those that are NULL, zero, or
+    hold a NULL or non-finite component link with nothing.  An empty table gives an empty result.
     """
     spark = rows.sparkSession
     unit = F.transform("vector", lambda v: v / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))

@@ -23,6 +23,7 @@ from trellis.sources.sinks import stage
 COUNT_BITS = 48  # these fingerprints only order and filter n-grams; overlaps are counted on 64 bits
 BLOCK_ROWS, BLOCK_GRAMS = 1_500, 1_000_000  # documents and n-grams on each side of one block product
 COMMON_COLUMN = 24  # from so many documents on, a column is multiplied as part of a dense matrix
+PAIRS, DENSE_COLUMNS = 2_000_000, 1_024  # pairs counted at once, and columns multiplied at once
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("prefix", pa.list_(pa.int64())), ("grams", pa.binary())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -61,6 +62,7 @@ def similar_documents(
     """
     spark = docs.sparkSession
     texts, chunks = shared.chunked(docs, chunk_bytes)
+    ranges = shared.wide_ranges(chunks)
 
     def count(table: pa.Table) -> pa.Table:
         distinct: dict[int, np.ndarray] = {}
@@ -68,7 +70,7 @@ def similar_documents(
             sets = _sets(part, words)
             distinct.update(zip(_set_ids(sets).tolist(), [s >> np.uint64(64 - COUNT_BITS) for s in sets]))
         values, flags = shared.distinct(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]))
-        return shared.send(table["chunk"][0].as_py(), values, flags, chunks, COUNT_BITS)
+        return shared.send(table["chunk"][0].as_py(), values, flags, ranges, COUNT_BITS)
 
     def reduce(table: pa.Table, answer: pa.Table) -> pa.Table:
         common, weights = shared.received(answer)
@@ -92,7 +94,7 @@ def similar_documents(
         return pa.table([ids, sizes, names, pa.array(prefixes, pa.list_(pa.int64())), grams], schema=_SETS)
 
     by_chunk = texts.groupBy("chunk")
-    counted = shared.answers(by_chunk.applyInArrow(count, shared.SENT))
+    counted = shared.answers(by_chunk.applyInArrow(count, shared.SENT), chunks, COUNT_BITS)
     sets = by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(
         reduce, "doc_id long, n_shingles long, set_id long, prefix array<long>, grams binary"
     )
@@ -132,48 +134,67 @@ def _products(rows: DataFrame, groups: DataFrame, percent: int, block_rows: int,
 
 
 def _block(table: pa.Table, percent: int) -> pa.Table:
-    ids, sizes = table["set_id"].to_numpy(), table["n_shingles"].to_numpy()
-    sets = [shared.unpack(g) for g in table["grams"].to_pylist()]
-    n = len(ids)
-    overlap = overlaps(sets)
-    linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-    tree, left = [], np.ones(n, dtype=bool)
-    for root in range(n):
-        if not left[root]:
-            continue
-        left[root] = False
-        frontier = [root]
+    """Links between the two parts of a cell, or within its only part."""
+    ids, sizes, part = (table[c].to_numpy() for c in ("set_id", "n_shingles", "part"))
+    packed, p, q = table["grams"], table["cell"][0]["p"].as_py(), table["cell"][0]["q"].as_py()
+    left, right = np.flatnonzero(part == p), np.flatnonzero(part == q)
+    if not len(left) or not len(right):
+        return _LINKS.empty_table()
+    sets = [[shared.unpack(packed[i].as_py()) for i in side.tolist()] for side in ((left,) if p == q else (left, right))]
+    overlap = overlaps(sets[0], sets[-1])
+    a, b = spanning_links(100 * overlap >= percent * (sizes[left][:, None] + sizes[right] - overlap))
+    return pa.table([ids[left[a]], ids[right[b]]], schema=_LINKS)
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of enough links in a matrix to connect all that are linked."""
+    todo, free = linked.any(axis=1), np.ones(linked.shape[1], dtype=bool)
+    rows, columns = [], []
+    for root in np.flatnonzero(todo).tolist():
+        frontier = [root] if todo[root] else []
+        todo[root] = False
         while frontier:
-            at = frontier.pop()
-            reached = np.flatnonzero(linked[at] & left)
-            left[reached] = False
-            frontier += reached.tolist()
-            tree.append(np.stack([np.full(len(reached), ids[at]), ids[reached]]))
-    links = np.concatenate(tree, axis=1)
-    return pa.table([links[0], links[1]], schema=_LINKS)
-
-
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections: the product of the incidence matrix with its transpose."""
-    n = len(sets)
-    grams = np.concatenate(sets)
-    order = np.argsort(grams, kind="stable")
-    owner = np.repeat(np.arange(n), [len(s) for s in sets])[order]
-    first = np.flatnonzero(np.concatenate(([True], grams[order][1:] != grams[order][:-1])))
-    count = np.diff(first, append=len(grams))
-    out = np.zeros((n, n), dtype=np.int64)
-    for size in range(2, min(COMMON_COLUMN, n + 1)):  # rare columns: count each pair of their documents
-        columns = owner[first[count == size][:, None] + np.arange(size)]
-        a, b = np.triu_indices(size, 1)
-        np.add.at(out.reshape(-1), (columns[:, a] * n + columns[:, b]).reshape(-1), 1)
-    out += out.T
-    common = count >= COMMON_COLUMN
-    owner, count = owner[np.repeat(common, count)], count[common]
-    ends = np.cumsum(count)
-    for at in range(0, len(count), 2_048):  # common columns: a dense matrix times its transpose
-        part = count[at : at + 2_048]
-        block = np.zeros((n, len(part)), dtype=np.float32)
-        block[owner[ends[at] - part[0] : ends[at + len(part) - 1]], np.repeat(np.arange(len(part)), part)] = 1
-        out += (block @ block.T).astype(np.int64)
-    np.fill_diagonal(out, [len(s) for s in sets])
+            row = frontier.pop()
+            reached = np.flatnonzero(linked[row] & free)
+            free[reached] = False
+            rows.append(np.full(len(reached), row))
+            columns.append(reached)
+            for column in reached.tolist():
+                more = np.flatnonzero(linked[:, column] & todo)
+                todo[more] = False
+                rows.append(more)
+                columns.append(np.full(len(more), column))
+                frontier += more.tolist()
+    return (np.concatenate(rows), np.concatenate(columns)) if rows else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets of two lists: one incidence matrix times the transpose of the other."""
+    n, m = len(left), len(right)
+    grams, owner = np.concatenate(left), np.repeat(np.arange(n), [len(s) for s in left])
+    other = np.concatenate(right)
+    order = np.argsort(other, kind="stable")
+    other, holder = other[order], np.repeat(np.arange(m), [len(s) for s in right])[order]
+    begin, end = np.searchsorted(other, grams, "left"), np.searchsorted(other, grams, "right")
+    out = np.zeros(n * m, dtype=np.int32)
+    few = np.flatnonzero((end > begin) & (end - begin < COMMON_COLUMN))  # rare columns: count each pair of their documents
+    ends = np.cumsum((end - begin)[few])
+    for pairs in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+        some = few[np.searchsorted(ends, pairs, "right") : np.searchsorted(ends, pairs + PAIRS, "right")]
+        count = (end - begin)[some]
+        at = np.repeat(begin[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        np.add.at(out, np.repeat(owner[some], count) * m + holder[at], 1)
+    out = out.reshape(n, m)
+    common = np.flatnonzero(end - begin >= COMMON_COLUMN)  # common columns: dense matrices
+    columns, which = np.unique(grams[common], return_inverse=True)
+    held = np.searchsorted(columns, other)
+    of = np.flatnonzero(columns[np.minimum(held, len(columns) - 1)] == other) if len(columns) else []
+    by_column = np.argsort(which, kind="stable")
+    common, which, held, holder = common[by_column], which[by_column], held[of], holder[of]
+    for at in range(0, len(columns), DENSE_COLUMNS):
+        a, b = np.searchsorted(which, (at, at + DENSE_COLUMNS)), np.searchsorted(held, (at, at + DENSE_COLUMNS))
+        one, two = np.zeros((n, DENSE_COLUMNS), dtype=np.float32), np.zeros((m, DENSE_COLUMNS), dtype=np.float32)
+        one[owner[common[a[0] : a[1]]], which[a[0] : a[1]] - at] = 1
+        two[holder[b[0] : b[1]], held[b[0] : b[1]] - at] = 1
+        out += (one @ two.T).astype(np.int32)
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"  # stands for a blank in pieces
 SLICE_CHARS = 2_000_000
 KNOWN_WORDS = 400_000  # encoded words a task keeps; beyond it the store starts afresh
+LONG_WORD = 100  # letters; longer words are cut where no piece can span
 _NONE = np.iinfo(np.int64).max
 _models: dict[bytes, "PieceModel"] = {}
 
@@ -69,6 +70,9 @@ class PieceModel:
         self.single = np.zeros(self.size, dtype=bool)
         self.single[list(single)] = True
 
+        beside = {(ids[a], ids[b]) for t in score for a, b in zip(t, t[1:])}
+        self.beside = np.array(sorted(a * self.size + b for a, b in beside), dtype=np.int64)
+
         shown = [b"" if library.is_control(i) else " ⁇ ".encode() if library.is_unknown(i) else bytes([int(t[3:5], 16)]) if library.is_byte(i)
                  else t.replace(SPACE, " ").encode() for i, t in enumerate(text)]
         self.is_byte = np.array([library.is_byte(i) for i in range(count)])
@@ -116,6 +120,14 @@ class PieceModel:
         order = np.argsort(owner, kind="stable")
         return np.concatenate([d[1] for d in done])[order], owner[order]
 
+    def _cut(self, word: str) -> list[str]:
+        """Parts of a long word, cut between letters that no piece holds side by side, where no merge can cross."""
+        letters = self.char_ids[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        pairs = letters[:-1] * self.size + letters[1:]
+        apart = (letters[:-1] < 0) | (letters[1:] < 0) | (self.beside[np.minimum(np.searchsorted(self.beside, pairs), len(self.beside) - 1)] != pairs)
+        cuts = [0, *(np.flatnonzero(apart) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _letter(self, symbol: int) -> str:
         return chr(-1 - symbol) if symbol < 0 else self.loose_letters[symbol]
 
@@ -138,6 +150,7 @@ class PieceModel:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text."""
         found = [re.findall(" +[^ ]*", " " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        found = [[p for w in words for p in (self._cut(w) if len(w) > LONG_WORD else (w,))] if len(t) > LONG_WORD else words for t, words in zip(texts, found)]
         if len(self.known) > KNOWN_WORDS:
             self._reset()
         new = list(dict.fromkeys(w for words in found for w in words if w not in self.known))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from secrets import token_hex
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.llm.arrays import let, scan
+
+KEY_CONF = "spark.trellis.pseudonym.key"
 ROUNDS = 8
 _EDGE = r"(?<![\p{L}\p{N}._%+-])"
 # What to look for, in order of trial; dates are checked further before they are replaced.
@@ -106,9 +109,9 @@ def _month_first_date(day: Column, key: str) -> Column:
     def written(moved: Column) -> Column:
         near = F.floor(moved * MONTHS / LATE_DAYS).cast("int")
         months = F.filter(F.sequence(F.greatest(near - 1, F.lit(0)), near + 1), lambda m: before(m) <= moved)
-        return _let(F.array_max(months), lambda m: F.date_format(F.date_add(F.add_months(first, m), moved - before(m) + 12), MONTH_FIRST))
+        return let(F.array_max(months), lambda m: F.date_format(F.date_add(F.add_months(first, m), moved - before(m) + 12), MONTH_FIRST))
 
-    return _let(feistel((before(month) + F.dayofmonth(day) - 13).cast("long"), 9, 9_833, f"{key}:date").cast("int"), written)
+    return let(feistel((before(month) + F.dayofmonth(day) - 13).cast("long"), 9, 9_833, f"{key}:date").cast("int"), written)
 
 
 def _pseudonym(match: Column, key: str) -> Column:
@@ -127,11 +130,6 @@ def _pseudonym(match: Column, key: str) -> Column:
     return out.otherwise(pair(None, match))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _cards(run: Column, key: str) -> Column:
     """`struct(value, n)`: a run of numbers with its card numbers replaced, and how many they are.
 
@@ -139,25 +137,26 @@ def _cards(run: Column, key: str) -> Column:
     with a valid check digit counts, and the search goes on behind it.
     """
 
-    def step(state: Column, piece: Column) -> Column:
-        at, until = state["at"], state["until"]
-        rest = F.substr(run, at + 1, F.lit(2 * CARD_SIZES[0]))
+    def longest(pieces: Column, i: Column) -> Column:
+        rest = F.array_join(F.slice(pieces, i + 1, CARD_SIZES[0]), "")
         sizes = F.array(*[F.regexp_extract(rest, rf"^\d(?:[ -]?\d){{{n - 1}}}(?![\p{{L}}\p{{N}}])", 0) for n in CARD_SIZES])
-        valid = F.filter(sizes, lambda c: (c != "") & _valid_card(F.regexp_replace(c, "[^0-9]", "")))
+        return F.get(F.filter(sizes, lambda c: (c != "") & _valid_card(F.regexp_replace(c, "[^0-9]", ""))), F.lit(0))
 
-        def put(card: Column) -> Column:
-            end = F.coalesce(at + F.length(card), until)
-            new = F.when(card.isNotNull(), _card(card, key)).otherwise(F.lit(""))
-            return F.struct(
-                (at + F.length(piece)).alias("at"), end.alias("until"),
-                F.concat(state["value"], new, F.substr(piece, F.greatest(end - at, F.lit(0)) + 1, F.length(piece))).alias("value"),
-                (state["n"] + card.isNotNull().cast("int")).alias("n"),
-            )
+    def step(covered: Column, item: Column) -> tuple[Column, Column]:
+        """`covered` characters of this piece belong to the card before it."""
+        size = F.length(item["piece"])
+        card = F.when(covered == 0, item["card"])
+        end = F.coalesce(F.length(card), covered)
+        text = F.concat(F.when(card.isNotNull(), _card(card, key)).otherwise(F.lit("")), F.substr(item["piece"], F.least(end, size) + 1, size))
+        return F.greatest(end - size, F.lit(0)), F.array(F.struct(text.alias("text"), card.isNotNull().cast("int").alias("n")))
 
-        return _let(F.when(at >= until, F.get(valid, F.lit(0))), put)
+    def replaced(pieces: Column) -> Column:
+        found = F.transform(pieces, lambda p, i: F.struct(p.alias("piece"), longest(pieces, i).alias("card")))
+        return let(found, lambda f: scan(f, F.lit(0), "array<struct<text:string,n:int>>", step))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), F.lit("").alias("value"), F.lit(0).alias("n"))
-    return F.aggregate(F.split(run, r"(?<= )(?=\d)", -1), start, step, lambda s: F.struct(s["value"].alias("value"), s["n"].alias("n")))
+    done = let(F.split(run, r"(?<= )(?=\d)", -1), replaced)
+    return let(done, lambda d: F.struct(
+        F.array_join(F.transform(d, lambda x: x["text"]), "").alias("value"), F.aggregate(d, F.lit(0), lambda n, x: n + x["n"]).alias("n")))
 
 
 def _join(gaps: Column, values: Column) -> Column:
@@ -168,7 +167,7 @@ def _join(gaps: Column, values: Column) -> Column:
 def _with_cards(gap: Column, key: str) -> Column:
     """`struct(value, n)` of a text without other personal data."""
     runs = F.transform(F.regexp_extract_all(gap, F.lit(DIGITS), F.lit(0)), lambda run: _cards(run, key))
-    done = _let(runs, lambda r: F.struct(
+    done = let(runs, lambda r: F.struct(
         _join(F.split(gap, DIGITS, -1), F.transform(r, lambda x: x["value"])).alias("value"), F.aggregate(r, F.lit(0), lambda n, x: n + x["n"]).alias("n")))
     return F.when(gap.rlike(DIGITS), done).otherwise(F.struct(gap.alias("value"), F.lit(0).alias("n")))
 
@@ -185,11 +184,24 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Keeps all columns and rows of `docs` and adds `replaced`, the kinds of the replaced values in text
     order.  NULL and empty texts stay, with an empty `replaced`.  Existing columns of that name are replaced.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    swap = docs.drop("replaced").withColumn("_found", F.when(F.col("text").isNotNull(), found).otherwise(F.array().cast("array<string>")))
-    swap = swap.withColumn("_new", F.transform("_found", lambda m: _pseudonym(m, key)))
-    swap = swap.withColumn("_gaps", F.transform(F.split("text", ANY, -1), lambda gap: _with_cards(gap, key)))
-    joined = _join(F.transform("_gaps", lambda g: g["value"]), F.transform("_new", lambda n: n["value"]))
-    kinds = F.flatten(F.zip_with("_gaps", "_new", lambda g, n: F.concat(F.array_repeat(F.lit("card"), g["n"]), F.array(n["kind"]))))
-    kinds = F.coalesce(F.filter(kinds, lambda k: k.isNotNull()), F.array().cast("array<string>"))
-    return swap.withColumns({"text": joined, "replaced": kinds}).drop("_found", "_new", "_gaps")
+    found = F.when(F.col("text").isNotNull(), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    new = F.transform(found, lambda m: _pseudonym(m, key))
+    gaps = F.transform(F.split("text", ANY, -1), lambda gap: _with_cards(gap, key))
+
+    def joined(new: Column, gaps: Column) -> Column:
+        kinds = F.flatten(F.zip_with(gaps, new, lambda g, n: F.concat(F.array_repeat(F.lit("card"), g["n"]), F.array(n["kind"]))))
+        return F.struct(
+            _join(F.transform(gaps, lambda g: g["value"]), F.transform(new, lambda n: n["value"])).alias("text"),
+            F.coalesce(F.filter(kinds, lambda k: k.isNotNull()), F.array().cast("array<string>")).alias("replaced"),
+        )
+
+    spare = "_" + max(docs.columns, key=len)  # longer than any column's name, so no column has it
+    out = docs.drop("replaced").withColumn(spare, let(F.struct(new.alias("new"), gaps.alias("gaps")), lambda p: joined(p["new"], p["gaps"])))
+    return out.withColumns({"text": F.col(f"`{spare}`.text"), "replaced": F.col(f"`{spare}`.replaced")}).drop(spare)
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of `spark.trellis.pseudonym.key`; without one, a random key that this session keeps."""
+    if not spark.conf.get(KEY_CONF, ""):
+        spark.conf.set(KEY_CONF, token_hex(32))
+    return spark.conf.get(KEY_CONF)

@@ -18,7 +18,7 @@ from trellis.llm.near_vectors import near_duplicate_vectors
 from trellis.llm.ngram_join import similar_documents
 from trellis.llm.packing import pack_documents
 from trellis.llm.pieces import decode_ids, encode_texts
-from trellis.llm.pseudonyms import pseudonymise
+from trellis.llm.pseudonyms import pseudonym_key, pseudonymise
 from trellis.llm.repeats import repeated_passages
 from trellis.llm.secrets import BASE_RULES, find_secrets, span_text
 from trellis.llm.toxicity import learn_lexicon, score_toxicity
@@ -48,9 +48,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Every text with its personal data replaced; the key comes from `spark.trellis.pseudonym.key`."""
-    key = spark.conf.get("spark.trellis.pseudonym.key", "trellis")
-    found = pseudonymise(_read(spark, root, "documents"), key)
+    """Every text with its personal data replaced; the key comes from `spark.trellis.pseudonym.key`, else it is random."""
+    found = pseudonymise(_read(spark, root, "documents"), pseudonym_key(spark))
     return found.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), F.array_join("replaced", ",").alias("kinds"))
 
 

@@ -50,11 +50,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, chunk_bytes:
     """
     block = (min_words + 1) // 2
     texts, chunks = shared.chunked(docs, chunk_bytes)
+    ranges = shared.wide_ranges(chunks)
 
     def probe(table: pa.Table) -> pa.Table:
         found = [(prints, indexed) for *_, prints, _, indexed in _anchors(table, block)]
         values, flags = shared.distinct(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
-        return shared.send(table["chunk"][0].as_py(), values, flags, chunks, ANCHOR_BITS)
+        return shared.send(table["chunk"][0].as_py(), values, flags, ranges, ANCHOR_BITS)
 
     def extend(table: pa.Table, hits: pa.Table) -> pa.Table:
         if not table.num_rows or not hits.num_rows:
@@ -66,7 +67,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, chunk_bytes:
             run_prints, run_begins = words.windows(hashes, min_words)
             runs.append(run_prints[_spread(hit, 0, min_words - block)[run_begins]])
         values, flags = shared.distinct(np.concatenate(runs))
-        return shared.send(table["chunk"][0].as_py(), values, flags, chunks, 64)
+        return shared.send(table["chunk"][0].as_py(), values, flags, ranges, 64)
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -85,8 +86,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, chunk_bytes:
         return pa.concat_tables(out)
 
     by_chunk = texts.groupBy("chunk")
-    hits = shared.answers(by_chunk.applyInArrow(probe, shared.SENT))
-    runs = shared.answers(by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(extend, shared.SENT))
+    hits = shared.answers(by_chunk.applyInArrow(probe, shared.SENT), chunks, ANCHOR_BITS)
+    runs = shared.answers(by_chunk.cogroup(hits.groupBy("chunk")).applyInArrow(extend, shared.SENT), chunks, 64)
     return by_chunk.cogroup(runs.groupBy("chunk")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, kept_text string"
     )

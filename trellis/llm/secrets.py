@@ -9,6 +9,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trellis.llm.arrays import let, scan
+
 MOST_LITERALS = 64  # a fragment with more spellings than this puts no condition on a text
 
 
@@ -111,15 +113,14 @@ def _spans(rule: Rule, order: int) -> Column:
     match = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
     value = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)) if rule.group else match
     parts = F.arrays_zip(F.split("text", rule.pattern, -1).alias("gap"), match.alias("match"), value.alias("value"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return end, F.when(F.length(part["value"]) >= rule.least, span).otherwise(F.array().cast(SPANS))
 
-    return F.aggregate(parts, begin, step, lambda state: state["spans"])
+    return let(parts, lambda p: scan(p, F.lit(0), SPANS, step))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -4,20 +4,29 @@ Documents are dealt into chunks of a few MB.  Each chunk sends every distinct fi
 packed sorted numbers cut into ranges; the task of a range counts them and answers each chunk with
 those that other places hold too.  A fingerprint found in a third of all documents thus costs one
 number per chunk, and no task or driver ever holds more than a chunk or a range.
+
+A large corpus has as many ranges as chunks, so chunks do not write to all of them.  They write to a fixed
+number of wide ranges, whose tasks put the rows of many chunks together before they cut them further.
+Answers go back the same way.  The rows sent thus grow with the corpus and not with its square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8_000_000
+MOST_RANGES = 2_048  # rows that a chunk sends at most
+HELD_KEYS = 4_000_000  # fingerprints put together before they are cut further
 REPEATED, INDEXED = 1, 2  # flags of a sent fingerprint: seen more than once in its chunk; part of the index
 SENT = "range_id int, chunk int, keys binary, flags binary"
 ANSWER = "chunk int, keys binary, counts binary"
 _SENT = pa.schema([("range_id", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("flags", pa.binary())])
+_MIXED = "range_id int, keys binary, chunks binary, flags binary"
 _ANSWER = pa.schema([("chunk", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
@@ -73,17 +82,12 @@ def send(chunk: int, values: np.ndarray, flags: np.ndarray, ranges: int, bits: i
     )
 
 
-def _answer(sent: pa.Table) -> pa.Table:
-    """Of one range: the indexed fingerprints with a second place, for each chunk that sent them."""
-    keys = [unpack(k) for k in sent["keys"].to_pylist()]
-    flags = [
-        np.unpackbits(np.frombuffer(f, np.uint8), count=2 * len(k)).reshape(-1, 2) @ np.array([REPEATED, INDEXED], np.uint8)
-        for f, k in zip(sent["flags"].to_pylist(), keys)
-    ]
-    chunks, sizes = sent["chunk"].to_pylist(), [len(k) for k in keys]
-    if not keys:
-        return _ANSWER.empty_table()
-    values, flags = np.concatenate(keys), np.concatenate(flags)
+def _flags(data: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8), count=2 * count).reshape(-1, 2) @ np.array([REPEATED, INDEXED], np.uint8)
+
+
+def _weights(values: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    """For each sent fingerprint the number of chunks that sent it, or 0 if it has no second place or is not indexed."""
     order = np.argsort(values, kind="stable")
     first = np.flatnonzero(np.concatenate(([True], values[order][1:] != values[order][:-1])))
     count = np.diff(first, append=len(values))
@@ -91,16 +95,95 @@ def _answer(sent: pa.Table) -> pa.Table:
     shared = ((count > 1) | (seen & REPEATED > 0)) & (seen & INDEXED > 0)
     weight = np.zeros(len(values), dtype=np.uint16)
     weight[order] = np.repeat(np.where(shared, np.minimum(count, 65_535), 0), count)
+    return weight
+
+
+def _answer(sent: pa.Table) -> pa.Table:
+    """Of one range: the indexed fingerprints with a second place, for each chunk that sent them."""
+    keys = [unpack(k) for k in sent["keys"].to_pylist()]
+    if not keys:
+        return _ANSWER.empty_table()
+    weight = _weights(np.concatenate(keys), np.concatenate([_flags(f, len(k)) for f, k in zip(sent["flags"].to_pylist(), keys)]))
     rows = []
-    for chunk, part, w in zip(chunks, keys, np.split(weight, np.cumsum(sizes)[:-1])):
+    for chunk, part, w in zip(sent["chunk"].to_pylist(), keys, np.split(weight, np.cumsum([len(k) for k in keys])[:-1])):
         if w.any():
             rows.append((chunk, pack(part[w > 0]), w[w > 0].tobytes()))
     return pa.table([list(c) for c in zip(*rows)], schema=_ANSWER) if rows else _ANSWER.empty_table()
 
 
-def answers(sent: DataFrame) -> DataFrame:
+def wide_ranges(chunks: int) -> int:
+    """The number of ranges into which each chunk cuts its fingerprints."""
+    return min(chunks, MOST_RANGES)
+
+
+def answers(sent: DataFrame, chunks: int, bits: int) -> DataFrame:
     """For every chunk, packed fingerprints that have a second place, with the number of chunks that hold them."""
-    return sent.groupBy("range_id").applyInArrow(_answer, ANSWER)
+    wide = wide_ranges(chunks)
+    if chunks == wide:
+        return sent.groupBy("range_id").applyInArrow(_answer, ANSWER)
+    narrow = -(-chunks // wide)  # ranges in a wide one, and chunks in a group of chunks
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of one wide range from many chunks, as one row for each narrow range."""
+        for wide_id, rows in _gathered(batches, "range_id", narrow):
+            keys = [unpack(k) for k in rows["keys"].to_pylist()]
+            flags = np.concatenate([_flags(f, len(k)) for f, k in zip(rows["flags"].to_pylist(), keys)])
+            owner = np.repeat(rows["chunk"].to_numpy().astype(np.int32), [len(k) for k in keys])
+            keys = np.concatenate(keys)
+            order = np.argsort(keys, kind="stable")
+            bounds = np.array([((wide_id * narrow + j) << bits) // (wide * narrow) for j in range(1, narrow)], dtype=np.uint64)
+            yield _cut_rows([keys[order], owner[order], flags[order]], np.searchsorted(keys[order], bounds), wide_id * narrow, ["range_id", "keys", "chunks", "flags"])
+
+    def answer(rows: pa.Table) -> pa.Table:
+        keys, owner, flags = (np.concatenate([np.frombuffer(x, t) for x in rows[c].to_pylist()]) for c, t in (("keys", np.uint64), ("chunks", np.int32), ("flags", np.uint8)))
+        weight = _weights(keys, flags)
+        order = np.flatnonzero(weight)
+        order = order[np.argsort(owner[order], kind="stable")]
+        groups = np.arange(1, -(-chunks // narrow)) * narrow
+        return pa.Table.from_batches([_cut_rows([keys[order], owner[order], weight[order]], np.searchsorted(owner[order], groups), 0, ["range_id", "keys", "chunks", "flags"])])
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answers for a group of chunks from many ranges, as one row for each chunk."""
+        for _, rows in _gathered(batches, "range_id", narrow):
+            keys, owner, weight = (np.concatenate([np.frombuffer(x, t) for x in rows[c].to_pylist()]) for c, t in (("keys", np.uint64), ("chunks", np.int32), ("flags", np.uint16)))
+            order = np.lexsort((keys, owner))
+            keys, owner, weight = keys[order], owner[order], weight[order]
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            ends = [*first[1:].tolist(), len(owner)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(owner[first]), pa.array([pack(keys[a:b]) for a, b in zip(first.tolist(), ends)], pa.binary()),
+                pa.array([weight[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary()),
+            ], schema=_ANSWER)
+
+    together = lambda rows: rows.repartition("range_id").sortWithinPartitions("range_id")
+    return together(together(sent).mapInArrow(cut, _MIXED).groupBy("range_id").applyInArrow(answer, _MIXED)).mapInArrow(deliver, ANSWER)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Iterator[tuple[int, pa.Table]]:
+    """Sorted rows put together by `key`, `least` or more at a time unless they hold very many fingerprints."""
+    held, size, now = [], 0, None
+    for batch in batches:
+        column = batch.column(key).to_numpy()
+        for a, b in zip(*(lambda f: (f, [*f[1:], len(column)]))(np.flatnonzero(np.diff(column, prepend=-1)).tolist())):
+            if held and now != column[a]:
+                yield int(now), pa.Table.from_batches(held)
+                held, size = [], 0
+            now = column[a]
+            held.append(batch.slice(a, b - a))
+            size += held[-1].nbytes // 4
+            if sum(h.num_rows for h in held) >= least and size >= HELD_KEYS or size >= 4 * HELD_KEYS:
+                yield int(now), pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield int(now), pa.Table.from_batches(held)
+
+
+def _cut_rows(columns: list[np.ndarray], cuts: np.ndarray, first: int, names: list[str]) -> pa.RecordBatch:
+    """One row of bytes for each part between `cuts` that holds anything, numbered from `first`."""
+    ends = [0, *cuts.tolist(), len(columns[0])]
+    parts = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+    ids = pa.array([first + i for i, _, _ in parts], pa.int32())
+    return pa.RecordBatch.from_arrays([ids, *(pa.array([c[a:b].tobytes() for _, a, b in parts], pa.binary()) for c in columns)], names=names)
 
 
 def received(answer: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +192,11 @@ def received(answer: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     parts.sort(key=lambda p: int(p[0][0]))
     if not parts:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint16)
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    keys, counts = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    if (keys[1:] < keys[:-1]).any():
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    return keys, counts
 
 
 def places(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

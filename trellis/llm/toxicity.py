@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -69,7 +71,10 @@ def measure(text: str, lexicon: Lexicon) -> tuple[float, float]:
         if (start and folded[start - 1].isalpha()) or (end + 1 < len(folded) and folded[end + 1].isalpha()):
             continue
         (excused if weight is None else hits).append((start, end, weight))
-    total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excused))
+    # excused spans come by their end; of those that end at or behind a place, the earliest start counts
+    ends, earliest = [b for _, b, _ in excused], list(accumulate((a for a, _, _ in reversed(excused)), min))[::-1]
+    inside = lambda a, b: (at := bisect_left(ends, b)) < len(ends) and earliest[at] <= a
+    total = sum(w for a, b, w in hits if not inside(a, b))
     return total, total / math.sqrt(1 + folded.count(" "))
 
 

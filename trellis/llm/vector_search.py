@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +65,21 @@ def nearest_vectors(
     the same first centroid are stored in blocks of about `block_rows`, so one very frequent vector is spread
     over tasks and each task returns at most `k` rows a query.  Queries are dealt into blocks of that size too.
 
-    Returns `query_id, rank, vec_id, score`, ranks from 1, ties to the smaller `vec_id`.  Vectors that are
-    NULL, zero, of unusual length, or hold a NULL or non-finite component neither ask nor answer.  With
-    fewer than `k` others in reach, all of them are returned; an empty table gives an empty result.
+    Returns `query_id, rank, vec_id, score`, ranks from 1, ties to the smaller `vec_id`.  Vectors are compared with
+    those of their own length, and each length, of which a table has few, gets an index of its own.  Vectors that are
+    NULL, zero, or hold a NULL or non-finite component neither ask nor answer.  With fewer than `k` others in reach,
+    all of them are returned; an empty table gives an empty result.
     """
     vectors = usable_vectors(rows)
+    lengths = [r[0] for r in vectors.select(F.size("vector")).distinct().orderBy(F.size("vector")).collect()]
+    found = [
+        _search(vectors.where(F.size("vector") == length), is_query, k, share, centroid_count, sample_rows, block_rows) for length in lengths or [1]
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def _search(vectors: DataFrame, is_query: Column, k: int, share: float, centroid_count: int, sample_rows: int, block_rows: int) -> DataFrame:
+    """`nearest_vectors` among usable vectors of one length."""
     sample = sample_matrix(vectors, sample_rows)
     half = sample.shape[1] // 2
     first, second = (centroids(s, centroid_count) for s in (sample[:, :half], sample[:, half:]))

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id, vector` of the rows whose `embedding` can be compared, as doubles.
 
-    NULL and zero vectors, and those with a NULL or non-finite component, are left out, and so are
-    vectors whose length is not the most common one of the table.
+    NULL and zero vectors, and those with a NULL or non-finite component, are left out.  Vectors of several
+    lengths may remain, which can only be compared with their like.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.select("vec_id", vector.alias("vector")).where(finite & F.exists("vector", lambda x: x != 0))
-    size = rows.agg(F.mode(F.size("vector"))).first()[0]
-    return rows.where(F.size("vector") == F.lit(size))
+    return rows.select("vec_id", vector.alias("vector")).where(finite & F.exists("vector", lambda x: x != 0))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
