@@ -11,7 +11,7 @@ from trellis.llm.language import UNKNOWN, identify_languages, learn_profiles
 from trellis.llm.mixing import mix_sources
 from trellis.llm.ngram_join import similar_documents
 from trellis.llm.pieces import encode_texts
-from trellis.llm.pseudonyms import pseudonymise
+from trellis.llm.pseudonyms import pseudonym_key, pseudonymise
 from trellis.sources.sinks import stage
 from trellis.sources.tables import table_path
 
@@ -28,27 +28,39 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for each row, and that column's name.  Written, so that the numbers stay."""
+    number = "_" + max(docs.columns, key=len)  # longer than any column's name, so no column has it
+    return stage(spark, docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest `doc_id` of each group of near copies.
+    """Keep one document of each group of near copies, that with the smallest `doc_id`.
 
-    Near copies share 80 percent of their five-word shingles.  Rows that share a `doc_id` stay or go
-    together, and rows without one stay.
+    Near copies share 80 percent of their five-word shingles.  Texts without words have no copies.  Where rows
+    share the smallest `doc_id`, one of them stays.
     """
-    copies = similar_documents(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows, number = _numbered(spark, docs)
+    found = similar_documents(rows.select(F.col(number).alias("doc_id"), "text"), words=5, percent=80)
+    groups = found.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.col("component_id").alias("first"))
+    order = rows.select(F.col(number).alias("row"), F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(number).alias("row")).alias("order"))
+    best = groups.join(order, "row").groupBy("first").agg(F.min("order")["row"].alias("kept"))
+    copies = groups.join(stage(spark, best, "kept_copies"), "first").where("row != kept").select(F.col("row").alias(number))
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by pseudonyms; the key comes from `spark.trellis.pseudonym.key`."""
-    out = pseudonymise(docs, spark.conf.get("spark.trellis.pseudonym.key", "trellis"))
+    """Replace personal data by pseudonyms; the key comes from `spark.trellis.pseudonym.key`, else it is random."""
+    out = pseudonymise(docs, pseudonym_key(spark))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target share of the words."""
-    copies = mix_sources(docs, weights=SOURCE_WEIGHTS).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").distinct()
-    mixed = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    rows, number = _numbered(spark, docs)
+    mix = mix_sources(rows.select(F.col(number).alias("doc_id"), "text", "source"), weights=SOURCE_WEIGHTS).where("copies > 0")
+    times = mix.select(F.col("doc_id").alias(number), F.sequence(F.lit(1), "copies").alias(number + "_"))
+    return rows.join(times, number).withColumn(number, F.explode(number + "_")).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
