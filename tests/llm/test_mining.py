@@ -56,7 +56,7 @@ def test_packing(spark, texts):
     assert pack_documents(_docs(spark, texts).limit(0), definition).count() == 0
 
 
-@pytest.mark.parametrize("shards, slot_bits", [(3, 25), (2, 8)])
+@pytest.mark.parametrize("shards, slot_bits", [(2, 25), (3, 8)])
 def test_collocations(spark, texts, shards, slot_bits):
     count, totals = Counter(), Counter()
     for i, text in enumerate(texts):

@@ -22,7 +22,7 @@ def docs(spark):
 
 def test_near_copies(spark, docs):
     kept = [(r.doc_id, r.text) for r in pipeline.without_near_copies(spark, docs, "").collect()]
-    expected = [*range(20), 5, 32, 33, 33, 34, 34, None]
+    expected = [*range(20), 5, 32, 33, 34, None]
     assert sorted((i for i, _ in kept), key=str) == sorted(expected, key=str) and len({t for _, t in kept if t}) == 23
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -12,19 +13,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.llm.shared import CHUNK_BYTES, places
 from trellis.llm.words import Words, mix, slices
 from trellis.sources.sinks import stage
 
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 25  # the table of active phrases has this many bits as its index: 32 MB, whatever the corpus
 NEVER = 255
 FLUSH = 2_000_000  # phrases a task gathers before it adds up equal ones
 UNKNOWN = "und"
-SPELLED = 50_000  # phrases spelled out at once
 _SPELLED = ["lang", "phrase", "key", "lefts", "rights", "inner", "n"]
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "key long, size int, since int, n long"
+_COUNTS = "key long, size int, since int, n long, chunk int"
 
 
 class _Phrases:
@@ -47,15 +48,15 @@ def _since(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.maximum(table[keys & low], table[keys >> np.uint64(32) & low])
 
 
-def _split(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[_Phrases, Words, list[str]]]:
-    """Slices of the texts with `,;:` and the like as ends of phrases; the words hold none of them."""
+def _split(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[_Phrases, Words, pa.RecordBatch]]:
+    """Slices of the texts, their phrases and their rows, with `,;:` and the like as ends of phrases; the words hold none of them."""
     known: dict[str, int] = {}
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         for lang in set(langs) - set(known):
             known[lang] = int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little")
         for row, end, words in slices(batch.column("text"), also=b".,;:!?"):
-            yield _Phrases(words, np.array([known[x] for x in langs[row:end]], dtype=np.uint64), longest), words, langs[row:end]
+            yield _Phrases(words, np.array([known[x] for x in langs[row:end]], dtype=np.uint64), longest), words, batch.slice(row, end - row)
 
 
 def _send(docs: DataFrame, table: np.ndarray) -> Broadcast[bytes]:
@@ -69,24 +70,26 @@ def _received(shared: Broadcast[bytes]) -> np.ndarray:
 def _count(docs: DataFrame, shared: Broadcast[bytes], scan: int, shards: int, longest: int) -> DataFrame:
     """Occurrences of all active phrases in one shard that have not been counted in it before."""
 
-    def total(parts: list[tuple[np.ndarray, np.ndarray, int]]) -> pa.RecordBatch:
-        keys, since = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-        sizes = np.repeat(np.array([p[2] for p in parts], dtype=np.int32), [len(p[0]) for p in parts])
+    def total(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]) -> pa.RecordBatch:
+        keys, since, chunk = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        sizes = np.repeat(np.array([p[3] for p in parts], dtype=np.int32), [len(p[0]) for p in parts])
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.view(np.int64), sizes[first], since[first].astype(np.int32), n)], names=["key", "size", "since", "n"])
+        columns = keys.view(np.int64), sizes[first], since[first].astype(np.int32), n, chunk[first]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "size", "since", "n", "chunk"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         active, parts, held = _received(shared), [], 0
-        for found, _, _ in _split(batches, longest):
+        for found, _, rows in _split(batches, longest):
+            chunk = rows.column("chunk").to_numpy()[found.owner]
             if scan < shards:
-                parts.append((found.keys[0], np.zeros(len(found.owner), dtype=np.uint8), 1))
+                parts.append((found.keys[0], np.zeros(len(found.owner), dtype=np.uint8), chunk, 1))
                 held += len(found.owner)
             since = _since(active, found.keys[0])
             for size in range(2, longest + 1):
                 rest = len(found.keys[size - 1])
                 both = np.maximum(since[:rest], since[1 : rest + 1])  # active once both shorter phrases in it are
                 due = np.flatnonzero(found.whole[size - 1] & (both <= scan) & (both + np.int64(shards) > scan))
-                parts.append((found.keys[size - 1][due], both[due], size))
+                parts.append((found.keys[size - 1][due], both[due], chunk[due], size))
                 held += len(due)
                 if size < longest:
                     since = _since(active, found.keys[size - 1])
@@ -96,7 +99,7 @@ def _count(docs: DataFrame, shared: Broadcast[bytes], scan: int, shards: int, lo
         if held:
             yield total(parts)
 
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(shards)) == scan % shards).mapInArrow(run, _COUNTS)
+    return docs.where(F.col("chunk") % shards == scan % shards).mapInArrow(run, _COUNTS)
 
 
 def _mark(table: np.ndarray, keys: DataFrame, scan: int) -> int:
@@ -112,8 +115,8 @@ def _mark(table: np.ndarray, keys: DataFrame, scan: int) -> int:
     return len(new)
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARDS, slot_bits: int = SLOT_BITS) -> tuple[DataFrame, np.ndarray]:
-    """`key, size, n` of all phrases with `n >= least` occurrences, and a table that tells which keys may be among them.
+def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARDS, slot_bits: int = SLOT_BITS) -> DataFrame:
+    """`key, size, n, chunk` of all phrases with `n >= least` occurrences; `chunk` is one that holds the phrase.
 
     The corpus is scanned shard by shard, round and round.  Words are counted from the first scan on.  A
     longer phrase joins as soon as both phrases that lack its first or last word have `least` occurrences
@@ -127,47 +130,42 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
         counts = _count(docs, shared, scan, shards, longest)
         if counting is not None:
             counts = counts.unionByName(counting)
-        counts = counts.groupBy("key", "size", "since").agg(F.sum("n").alias("n"))
+        counts = counts.groupBy("key", "size", "since").agg(F.sum("n").alias("n"), F.min("chunk").alias("chunk"))
         ended = F.col("since") <= scan + 1 - shards
         counts = stage(spark, counts.where((F.col("n") >= least) | ~ended), "phrase_counts")
         shared.destroy()
-        done.append(counts.where(ended).select("key", "size", "n"))
+        done.append(counts.where(ended).select("key", "size", "n", "chunk"))
         counting = counts.where(~ended)
         scan += 1
         new.append(_mark(table, counts.where((F.col("n") >= least) & (F.col("size") < longest)), scan))
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    _mark(table, found.where(F.col("size") == longest), 0)
-    return found, table
+    return reduce(DataFrame.union, done)
 
 
-def _spell(docs: DataFrame, shared: Broadcast[bytes], longest: int) -> DataFrame:
-    """Text of every phrase whose key may be in the shared table, once per task, with the keys of the phrases inside it.
+def _spell(docs: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Text of every phrase in `frequent`, read from its chunk, with the keys of the phrases inside it.
 
     `lefts` and `rights` hold the two sides of each cut, `inner` all shorter phrases of two words or more.  A
-    row without `phrase` gives the number of words of a language in that task.
+    row without `phrase` gives the number of words of a language in a chunk.
     """
-    schema = "lang string, phrase string, key long, lefts array<long>, rights array<long>, inner array<long>, n long"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        active, totals, seen = _received(shared), {}, np.zeros(0, dtype=np.uint64)
-        for found, words, langs in _split(batches, longest):
+    def run(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        totals, out = {}, []
+        left = np.sort(wanted["key"].to_numpy().view(np.uint64))
+        for found, words, rows in _split(texts.combine_chunks().to_batches(), longest):
+            langs = rows.column("lang").to_pylist()
             for lang, n in zip(langs, np.diff(words.first).tolist()):
                 totals[lang] = totals.get(lang, 0) + n
             for size in range(2, longest + 1):
-                at = np.flatnonzero(found.whole[size - 1] & (_since(active, found.keys[size - 1]) < NEVER))
+                at = np.flatnonzero(found.whole[size - 1] & places(left, found.keys[size - 1])[1])
                 new, first = np.unique(found.keys[size - 1][at], return_index=True)
-                fresh = ~np.isin(new, seen)
-                seen = np.concatenate([seen, new[fresh]]) if len(seen) < FLUSH else new
-                at = at[first[fresh]]
-                for begin in range(0, len(at), SPELLED):
-                    yield _spelled(found, words, langs, at[begin : begin + SPELLED], size)
-        if totals:
-            nothing = [pa.nulls(len(totals), t) for t in (pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 3)]
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), *nothing, pa.array(list(totals.values()), pa.int64())], names=_SPELLED)
+                out.append(_spelled(found, words, langs, at[first], size))
+                left = np.setdiff1d(left, new, assume_unique=True)
+        nothing = [pa.nulls(len(totals), t) for t in (pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 3)]
+        out.append(pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), *nothing, pa.array(list(totals.values()), pa.int64())], names=_SPELLED))
+        return pa.Table.from_batches(out)
 
-    return docs.mapInArrow(run, schema)
+    schema = "lang string, phrase string, key long, lefts array<long>, rights array<long>, inner array<long>, n long"
+    return docs.groupBy("chunk").cogroup(frequent.where("size > 1").select("key", "chunk").groupBy("chunk")).applyInArrow(run, schema)
 
 
 def _spelled(found: _Phrases, words: Words, langs: list[str], at: np.ndarray, size: int) -> pa.RecordBatch:
@@ -209,13 +207,13 @@ def collocations(
     Phrases are told apart by 64-bit fingerprints.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts, table = frequent_phrases(docs, least, longest, shards, slot_bits)
-    counts = counts.select("key", "n")
-    shared = _send(docs, table)
-    spelled = stage(spark, _spell(docs, shared, longest), "phrases")
-    shared.destroy()
-    phrases = spelled.where("phrase IS NOT NULL").drop("n").dropDuplicates(["key"]).join(counts.withColumnRenamed("n", "a"), "key")
+    lang, text = F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text")
+    chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + shards
+    docs = docs.select(lang, text, F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks)).cast("int").alias("chunk"))
+    frequent = frequent_phrases(docs, least, longest, shards, slot_bits)
+    spelled = stage(spark, _spell(docs, frequent, longest), "phrases")
+    counts = frequent.select("key", "n")
+    phrases = spelled.where("phrase IS NOT NULL").drop("n").join(counts.withColumnRenamed("n", "a"), "key")
     phrases = stage(spark, phrases, "frequent_phrases")
 
     around = phrases.select(F.explode("inner").alias("key"), "a").groupBy("key").agg(F.max("a").alias("around"))
