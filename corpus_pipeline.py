@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trellis.llm.language import UNKNOWN, identify_languages, learn_profiles
@@ -28,25 +28,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
-    """`docs` with a number for each row, and that column's name.  Written, so that the numbers stay."""
-    number = "_" + max(docs.columns, key=len)  # longer than any column's name, so no column has it
-    return stage(spark, docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+def _repeated_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The `doc_id`s that several rows share, with the number of those rows."""
+    return stage(spark, docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1"), "repeated_ids")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest `doc_id`.
+    """Keep the document with the smallest `doc_id` of each group of near copies.
 
-    Near copies share 80 percent of their five-word shingles.  Texts without words have no copies.  Where rows
-    share the smallest `doc_id`, one of them stays.
+    Near copies share 80 percent of their five-word shingles.  Rows that share a `doc_id` go together; where
+    they stay, one row of each text does.  Rows without a `doc_id` stay.
     """
-    rows, number = _numbered(spark, docs)
-    found = similar_documents(rows.select(F.col(number).alias("doc_id"), "text"), words=5, percent=80)
-    groups = found.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.col("component_id").alias("first"))
-    order = rows.select(F.col(number).alias("row"), F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(number).alias("row")).alias("order"))
-    best = groups.join(order, "row").groupBy("first").agg(F.min("order")["row"].alias("kept"))
-    copies = groups.join(stage(spark, best, "kept_copies"), "first").where("row != kept").select(F.col("row").alias(number))
-    return rows.join(copies, number, "left_anti").select(docs.columns)
+    copies = similar_documents(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
+    kept, repeated = docs.join(copies, "doc_id", "left_anti"), _repeated_ids(spark, docs)
+    if not repeated.isEmpty():
+        again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    return kept.select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -56,11 +54,23 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target share of the words."""
-    rows, number = _numbered(spark, docs)
-    mix = mix_sources(rows.select(F.col(number).alias("doc_id"), "text", "source"), weights=SOURCE_WEIGHTS).where("copies > 0")
-    times = mix.select(F.col("doc_id").alias(number), F.sequence(F.lit(1), "copies").alias(number + "_"))
-    return rows.join(times, number).withColumn(number, F.explode(number + "_")).select(docs.columns)
+    """Repeat or leave out documents so that sources have their target share of the words.
+
+    Rows without a `doc_id` go.
+    """
+    ident, copies, place = ("_" * n + max(docs.columns, key=len) for n in (1, 2, 3))  # longer than any column's name, so no column has them
+    mix = mix_sources(docs, weights=SOURCE_WEIGHTS).select(F.col("doc_id").alias(ident), "copies")
+    repeated = _repeated_ids(spark, docs)
+    single, more = docs, None
+    if not repeated.isEmpty():  # rows that share an id share its copies, one row more than the next at most
+        total = stage(spark, mix.groupBy(ident).agg(F.sum("copies").alias("total")).join(repeated, F.col(ident) == F.col("doc_id")).drop("doc_id"), "shared_copies")
+        ranked = docs.join(repeated, "doc_id", "left_semi").withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", "source")))
+        share = F.floor(total["total"] / total["rows"]) + (F.col(place) <= total["total"] % total["rows"]).cast("long")
+        more = ranked.join(total, ranked["doc_id"] == total[ident]).select(ranked["*"], share.alias(copies)).drop(place)
+        single = docs.join(repeated, "doc_id", "left_anti")
+    mixed = single.join(mix.where("copies > 0"), single["doc_id"] == F.col(ident)).select(single["*"], mix["copies"].alias(copies))
+    mixed = mixed if more is None else mixed.unionByName(more.where(F.col(copies) > 0))
+    return mixed.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
