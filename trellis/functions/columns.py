@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from math import ceil
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -102,3 +105,8 @@ def decimal_key(text: Column) -> Column:
     """
     value = text.try_cast("decimal(38,9)")
     return F.when(value == F.floor(value), value.try_cast("long"))
+
+
+def least_count(share: float, total: int) -> int:
+    """The smallest whole number that is at least `share` of `total`, free of rounding errors."""
+    return max(1, ceil(Decimal(str(share)) * total))

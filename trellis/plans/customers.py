@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,61 @@ def customer_segments(header: DataFrame, k: int = SEGMENTS, status: int = SHIPPE
     return placed.join(F.broadcast(numbers), "prediction").select(*columns, "segment")
 
 
+def time_to_next_order(header: DataFrame, status: int = SHIPPED) -> DataFrame:
+    """How many waits for a customer's next order last at least, and end after, a number of days.
+
+    Every day with orders opens a wait.  A customer's last wait has not ended; it counts for as long as it has
+    been observed, so the share still waiting is not too low.  That share is the running product over the days
+    at which waits end.  Only the counts per number of days, at most one per day of history, meet in one task.
+    """
+    counted = (F.col("status") == status) & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    days = stage(header.sparkSession, header.where(counted).select("customer_id", F.to_date("order_date").alias("day")).distinct(), "order_days")
+    latest = days.agg(F.max("day")).first()[0]
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    waits = days.select(F.datediff(F.coalesce(following, F.lit(latest)), "day").cast("long").alias("days"), following.isNotNull().alias("ended"))
+    counts = waits.groupBy("days").agg(F.count("*").alias("waits"), F.count_if("ended").alias("reordered"))
+    longer, shorter = Window.orderBy(F.desc("days")), Window.orderBy("days")
+    ends = counts.withColumn("waiting", F.sum("waits").over(longer)).where("reordered > 0")
+    stayed = (F.col("waiting") - F.col("reordered")) / F.col("waiting")
+    none_left = F.min("stayed").over(shorter) == 0
+    share = F.when(none_left, 0.0).otherwise(F.exp(F.sum(F.log("stayed")).over(shorter)))
+    return ends.withColumn("stayed", stayed).select("days", "waiting", "reordered", share.alias("still_waiting"))
+
+
+def customer_value_forecast(header: DataFrame, cutoff: str = "2014-01-01", status: int = SHIPPED) -> DataFrame:
+    """Each customer's order value in the half-year from `cutoff`: expected, the half-year before, and actual.
+
+    The expectation is linear in what a customer spent in three earlier periods.  Its weights are fitted on
+    the same customers half a year earlier, so nothing from the cutoff on enters it.
+    """
+    spark, half = header.sparkSession, "INTERVAL 6 MONTHS"
+    day = f"TIMESTAMP_NTZ '{cutoff} 00:00:00'"
+    orders = header.where((F.col("status") == status) & F.col("customer_id").isNotNull())
+
+    def value(start: str | None, end: str) -> Column:
+        inside = f"order_date < {end}" + (f" AND order_date >= {start}" if start else "")
+        return F.coalesce(F.sum(F.when(F.expr(inside), F.col("total_due"))), F.lit(0)).cast("double")
+
+    def periods(end: str) -> list[Column]:
+        """Values of the half-year before `end`, of the one before it, and of all earlier time."""
+        cuts = [end, f"{end} - {half}", f"{end} - {half} - {half}", None]
+        return [value(b, a) for a, b in zip(cuts, cuts[1:])]
+
+    past = [c.alias(f"now_{i}") for i, c in enumerate(periods(day))] + [c.alias(f"then_{i}") for i, c in enumerate(periods(f"{day} - {half}"))]
+    first = F.min("order_date")
+    known = orders.groupBy("customer_id").agg(*past, value(day, f"{day} + {half}").alias("actual_value"), first.alias("first"))
+    known = stage(spark, known.where(F.expr(f"first < {day}")), "customer_values")
+
+    columns = ["customer_id", "previous_value", "actual_value"]
+    rows = lambda name: VectorAssembler(inputCols=[f"{name}_{i}" for i in range(3)], outputCol="features").transform(known.withColumnRenamed("now_0", "previous_value") if name == "then" else known.withColumn("previous_value", F.col("now_0")))
+    learned = rows("then").where(F.expr(f"first < {day} - {half}"))
+    if learned.isEmpty():  # no history to learn from: half of what was spent is a cautious guess
+        return known.select("customer_id", (F.col("now_0") / 2).alias("expected_value"), F.col("now_0").alias("previous_value"), "actual_value")
+    model = LinearRegression(labelCol="previous_value", regParam=0.01, elasticNetParam=0.0).fit(learned)
+    found = model.transform(rows("now"))
+    return found.select("customer_id", F.greatest("prediction", F.lit(0.0)).alias("expected_value"), *columns[1:])
+
+
 def reconcile_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Write lines of orders that pass as `order_lines_clean` and all others as `order_lines_quarantine`; return the states."""
     lines = stage(spark, read_table(spark, root, "sales_order_detail").distinct(), "order_lines")
@@ -85,3 +141,13 @@ def reconcile_orders_job(spark: SparkSession, root: str) -> DataFrame:
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     header = read_table(spark, root, "sales_order_header", ["customer_id", "order_date", "status", "total_due"])
     return publish(spark, customer_segments(header), "customer_segments")
+
+
+def time_to_next_order_job(spark: SparkSession, root: str) -> DataFrame:
+    header = read_table(spark, root, "sales_order_header", ["customer_id", "order_date", "status"])
+    return publish(spark, time_to_next_order(header), "time_to_next_order")
+
+
+def customer_value_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    header = read_table(spark, root, "sales_order_header", ["customer_id", "order_date", "status", "total_due"])
+    return publish(spark, customer_value_forecast(header), "customer_value_forecast")

@@ -1,107 +1,90 @@
 """Purchase propensity: the chance that a session ends in a transaction, from its first hits.
 
-Features describe only the opening of a session (its first `early_hits`
-hits by hit number) plus what is known when it starts (channel, device,
-visit number), so a score can be given while the visit is under way.  Hits
-are sorted and sliced with array functions on the session row; nothing is
-exploded.
-
-Labels: 1 when `totals.transactions` ≥ 1; 0 when transactions are NULL and
-no hit is a purchase.  Sessions with a purchase hit but NULL transactions are
-known-dirty and stay unlabelled: they are scored, never trained on.  The
-train / test split hashes the visitor, so one visitor's sessions never sit
-on both sides.  The model is Spark ML's logistic regression, fitted by
-distributed gradient descent over the labelled sessions.
+Features describe only the opening of a session (its first `early_hits` hits by hit number, and none from
+the first purchase hit on) plus what is known when it starts (channel, device, visit number), so a score can
+be given while the visit is under way.  Hits are sorted and sliced with array functions on the session row;
+nothing is exploded.  The model is Spark ML's logistic regression, fitted by distributed gradient descent
+over all sessions whose outcome is known.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions.columns import element_count
-from trellis.sources.sinks import publish
+from trellis.sources.sinks import publish, stage
 from trellis.sources.tables import read_sessions
 
 EARLY_HITS = 5
-TEST_SHARE = 0.2
+PURCHASE = "6"
 EARLY_ACTIONS = ["0", "1", "2", "3", "4", "5"]
-
-
-def _count_actions(early: Column, action: str) -> Column:
-    return element_count(F.filter(early, lambda h: h["ecommerce_action"]["action_type"] == action)).cast("double")
-
-
-def session_features(sessions: DataFrame, early_hits: int = EARLY_HITS, test_share: float = TEST_SHARE) -> DataFrame:
-    """Per-session early-hit features, label and split."""
-    early = F.slice(F.sort_array("hits"), 1, early_hits)
-    products = F.aggregate(early, F.lit(0), lambda acc, h: acc + element_count(h["product"]))
-    purchase_hit = F.coalesce(F.exists("hits", lambda h: h["ecommerce_action"]["action_type"] == "6"), F.lit(False))
-    tx = F.col("totals.transactions")
-    label = F.when(tx >= 1, 1.0).when(tx.isNull() & ~purchase_hit, 0.0)
-    bucket = F.abs(F.xxhash64("full_visitor_id")) % 1000
-    return sessions.select(
-        "date",
-        "full_visitor_id",
-        "visit_id",
+NUMERIC = ["is_mobile", "log_visit_number", "early_hits", "early_products", *[f"early_action_{a}" for a in EARLY_ACTIONS]]
+FIELDS = [
+    "full_visitor_id", "visit_id", "visit_start_time", "visit_number", "channel_grouping", "device.device_category", "device.is_mobile",
+    "totals.transactions", "hits.hit_number", "hits.ecommerce_action.action_type", "hits.product.sku",
+]
+
+
+def known_outcome() -> Column:
+    """Whether a session ended in a transaction; NULL where its purchase hit and its empty total disagree."""
+    transactions = F.col("totals.transactions")
+    purchase = F.coalesce(F.exists("hits", lambda h: h["ecommerce_action"]["action_type"] == PURCHASE), F.lit(False))
+    return F.when(transactions.isNotNull(), transactions >= 1).when(~purchase, False)
+
+
+def early_hits(most: int) -> Column:
+    """The first `most` hits before the first purchase, by hit number; equal or missing numbers keep their order."""
+    hits = F.transform("hits", lambda h, i: F.struct(
+        h["hit_number"].isNotNull().alias("numbered"), h["hit_number"].alias("number"), i.alias("i"),
+        h["ecommerce_action"]["action_type"].alias("action"), element_count(h["product"]).alias("products"),
+    ))
+    first = F.slice(F.array_sort(F.coalesce(hits, F.array())), 1, most)
+    sale = F.array_position(F.transform(first, lambda h: F.coalesce(h["action"], F.lit(""))), PURCHASE)
+    return F.slice(first, F.lit(1), F.when(sale > 0, sale - 1).otherwise(F.lit(most)).cast("int"))
+
+
+def session_features(sessions: DataFrame, most: int = EARLY_HITS) -> DataFrame:
+    """Features and known outcome of every session."""
+    early = F.col("early")
+    actions = [F.size(F.filter(early, lambda h: h["action"] == a)).cast("double").alias(f"early_action_{a}") for a in EARLY_ACTIONS]
+    return sessions.withColumns({"early": early_hits(most), "bought": known_outcome()}).select(
+        "full_visitor_id", "visit_id", "visit_start_time", "bought",
         F.coalesce("channel_grouping", F.lit("(none)")).alias("channel"),
         F.coalesce("device.device_category", F.lit("(none)")).alias("device_category"),
         F.coalesce(F.col("device.is_mobile").cast("double"), F.lit(0.0)).alias("is_mobile"),
-        F.log1p(F.coalesce("visit_number", F.lit(1))).alias("log_visit_number"),
-        element_count(early).cast("double").alias("early_hits"),
-        products.cast("double").alias("early_products"),
-        *[_count_actions(early, a).alias(f"early_action_{a}") for a in EARLY_ACTIONS],
-        label.alias("label"),
-        F.when(label.isNull(), "unlabelled").when(bucket < int(test_share * 1000), "test").otherwise("train").alias("split"),
+        F.log1p(F.greatest(F.coalesce("visit_number", F.lit(1)), F.lit(0))).alias("log_visit_number"),
+        F.size(early).cast("double").alias("early_hits"),
+        F.aggregate(early, F.lit(0), lambda n, h: n + h["products"]).cast("double").alias("early_products"),
+        *actions,
     )
 
 
-NUMERIC = ["is_mobile", "log_visit_number", "early_hits", "early_products", *[f"early_action_{a}" for a in EARLY_ACTIONS]]
-
+def purchase_propensity(features: DataFrame, reg: float = 0.01, iterations: int = 25) -> DataFrame:
+    """A score from 0 to 1 for every row of `session_features`, learned from all rows whose `bought` is known.
 
-def purchase_propensity(sessions: DataFrame, early_hits: int = EARLY_HITS, reg: float = 0.01, iterations: int = 25) -> tuple[DataFrame, float, DataFrame]:
-    """Scores for every session, the area under the ROC curve on held-out visitors, and the cached features.
-
-    The features are cached once because fitting, evaluation and scoring each
-    pass over them; the caller unpersists the third value when done.
+    Without any known outcome all scores are 0.  `features` is read several times, so it should be a stored table.
     """
-    feats = session_features(sessions, early_hits).cache()
+    columns = ["full_visitor_id", "visit_id", "visit_start_time", "bought"]
+    known = features.where("bought IS NOT NULL").withColumn("label", F.col("bought").cast("double"))
+    if known.isEmpty():
+        return features.select(*columns, F.lit(0.0).alias("score"))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["channel", "device_category"], outputCols=["channel_ix", "device_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["channel_ix", "device_ix"], outputCols=["channel_vec", "device_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*NUMERIC, "channel_vec", "device_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations),
+            LogisticRegression(featuresCol="features", labelCol="label", family="binomial", regParam=reg, maxIter=iterations),
         ]
     )
-    train = feats.where(F.col("split") == "train")
-    model = pipeline.fit(train)
-    scored = model.transform(feats)
-    test = scored.where(F.col("split") == "test")
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(test)
-    result = scored.select(
-        "date",
-        "full_visitor_id",
-        "visit_id",
-        "split",
-        "label",
-        vector_to_array("probability")[1].alias("score"),
-    )
-    return result, auc, feats
+    scored = pipeline.fit(known).transform(features)
+    return scored.select(*columns, vector_to_array("probability")[1].alias("score"))
 
 
 def purchase_propensity_job(spark: SparkSession, root: str) -> DataFrame:
-    fields = [
-        "full_visitor_id", "visit_id", "visit_number", "channel_grouping", "device.device_category", "device.is_mobile",
-        "totals.transactions", "hits.hit_number", "hits.ecommerce_action.action_type", "hits.product.sku",
-    ]
-    scores, auc, feats = purchase_propensity(read_sessions(spark, root, fields))
-    try:
-        return publish(spark, scores.withColumn("test_auc", F.lit(auc)), "purchase_propensity")
-    finally:
-        feats.unpersist()
+    features = stage(spark, session_features(read_sessions(spark, root, FIELDS)), "session_features")
+    return publish(spark, purchase_propensity(features), "purchase_propensity")
