@@ -10,7 +10,7 @@ from conftest import data_root
 from helpers import assert_same_rows
 from trellis.streaming.snapshots import read_latest_snapshot, snapshot_writer
 from trellis.plans import sales, web
-from trellis.sources.tables import read_sessions, read_table
+from trellis.sources.tables import read_sessions, read_table, stream_table
 from trellis.streaming import jobs as J
 
 
@@ -109,3 +109,9 @@ def test_unfinished_snapshot_is_not_read(spark, tmp_path):
     rows.limit(4).write.parquet(f"{out}/results/4-0")  # a later attempt that was cut off before its commit
     assert read_latest_snapshot(spark, out, rows.schema).count() == 10
     assert read_latest_snapshot(spark, f"{out}/none", rows.schema).count() == 0
+
+
+def test_a_single_file_can_be_streamed_by_its_uri(spark, sf0001, tmp_path):
+    query = stream_table(spark, f"file://{sf0001}/daily_cases.parquet", "daily_cases", ["location"]).writeStream.format("memory").queryName("one_file")
+    query.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination(60)
+    assert spark.table("one_file").count() == read_table(spark, sf0001, "daily_cases", ["location"]).count() > 0

@@ -8,8 +8,6 @@ columns it needs so the scan reads nothing else.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +82,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if path_exists(spark, path) and target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile():
+        reader = reader.option("pathGlobFilter", target.getName())
+        path = target.getParent().toString()
     return reader.parquet(path)
