@@ -10,6 +10,7 @@ from trellis.operators.graph import connected_components, group_links
 from trellis.plans import ingest, web
 from trellis.sources.shards import month_globs, read_shard_range, write_day_shards
 from trellis.sources.tables import read_sessions, read_table
+from trellis.streaming.snapshots import read_latest_snapshot
 
 
 def test_shards_round_trip_and_rerun_writes_each_date_once(spark):
@@ -50,6 +51,16 @@ def test_summary_follows_late_sessions(spark):
     late = ingest.ingest_session_shards_job(spark, f"file://{root}", "20160101", "20181231", *days).collect()
     assert sum(r.sessions for r in early) < sum(r.sessions for r in late) == read_table(spark, root, "web_sessions").count()
     assert len({r.date for r in late}) == len(late)
+    stored = read_latest_snapshot(spark, f"{base}/t", ingest.SUMMARY_SCHEMA)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, late))  # one row a date in the table itself
+
+
+def test_a_later_range_keeps_the_dates_already_stored(spark, sf0001, tmp_path):
+    days = [f"{tmp_path}/s", f"{tmp_path}/t"]
+    first = ingest.ingest_session_shards_job(spark, sf0001, "20170101", "20170110", *days).collect()
+    second = ingest.ingest_session_shards_job(spark, sf0001, "20170108", "20170120", *days).collect()
+    stored = read_latest_snapshot(spark, days[1], ingest.SUMMARY_SCHEMA).collect()
+    assert {tuple(r) for r in stored} == {tuple(r) for r in first + second} and len({r.date for r in stored}) == len(stored)
 
 
 def test_invalid_date_text_is_rejected(spark):

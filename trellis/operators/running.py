@@ -12,22 +12,12 @@ def with_running_sum(df: DataFrame, keys: list[str], order: str, value: str, out
     Rows sharing an order value share one total (a range frame); NULL values
     are skipped and the total is NULL until a value has been seen.
 
-    The rows are first summed per key and order value, an aggregate whose
-    partial step runs before its shuffle.  The running total is a window over
-    those sums, one row per key and order value, and is joined back to the
-    rows on the key and order value (NULL-safe, so NULL keys and order values
-    keep their own totals).  A key with very many rows, or many rows on one
-    order value, therefore never reaches one task whole: the window sees only
-    its distinct order values, and the join back spreads its rows over them.
+    Equal rows are folded into one with a count before the shuffle by key, and
+    copied again afterwards, so the input is computed once.  However often its
+    rows are repeated, a key reaches its task as its distinct rows only.
     """
     total_type = df.select(F.sum(value)).schema.fields[0].dataType
-    steps = df.groupBy(*keys, order).agg(F.sum(value).alias("_step"))
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    key_names = [f"_key{i}" for i in range(len(keys))]
-    totals = steps.select(
-        *[F.col(k).alias(n) for k, n in zip(keys, key_names)],
-        F.col(order).alias("_order"),
-        F.sum("_step").over(w).cast(total_type).alias(out),
-    )
-    cond = [df[k].eqNullSafe(totals[n]) for k, n in zip(keys, key_names)] + [df[order].eqNullSafe(totals["_order"])]
-    return df.join(totals, cond, "left").drop(*key_names, "_order")
+    folded = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = folded.withColumn(out, F.sum(F.col(value) * F.col("_copies")).over(w).cast(total_type))
+    return totals.withColumn("_copies", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).drop("_copies")

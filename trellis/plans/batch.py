@@ -9,11 +9,10 @@ summary with one row per report: its name, row count and location.
   The one large join (lines with order headers) therefore runs once.
 * Epidemic: both daily tables are small per location and day; they are read
   once and cached for the fifteen reports.
-* Web: sessions are flattened once into a product-row table partitioned by
-  month, which the product-row reports read with partition pruning; the
-  session-total reports share one narrow projection of the sessions, also
-  written as a month-partitioned stage table, so a lost executor costs a
-  re-read of that table rather than of the sessions.
+* Web: sessions are read once and stored with the parts that reports use,
+  partitioned by month.  They are flattened once into a product-row table,
+  also partitioned by month.  Every report reads its columns and months from
+  one of these two, so a lost executor costs a re-read of a stage table.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.plans import epidemic as E
+from trellis.plans import journeys as J
 from trellis.plans import sales as S
 from trellis.plans import web as W
 from trellis.session import fresh_path, output_root
-from trellis.sources.tables import read_sessions, read_table
+from trellis.sources.tables import read_table
 
 
 def _write_all(
@@ -59,17 +59,24 @@ def _write_all(
 
 
 def sales_report_batch_job(spark: SparkSession, root: str, year_stock: int = 2011, year_orders: int = 2014) -> DataFrame:
-    """All eight sales, stock and purchasing reports, the order lines read and joined once."""
+    """All eight sales, stock and purchasing reports; each table is read once, the order lines joined once."""
     out = fresh_path(output_root(spark), "sales_report_batch")
+
+    def shared(name: str, columns: list[str]) -> DataFrame:
+        """A table that several reports use, read once and stored with their columns."""
+        table = read_table(spark, root, name, columns)
+        table.write.parquet(f"{out}/_{name}")
+        return spark.read.schema(table.schema).parquet(f"{out}/_{name}")
+
     detail = read_table(
         spark, root, "sales_order_detail",
         ["sales_order_id", "product_id", "special_offer_id", "order_qty", "unit_price", "line_total", "modified_date"],
     )
-    header = read_table(spark, root, "sales_order_header", ["sales_order_id", "customer_id", "territory_id", "status", "modified_date"])
-    product = read_table(spark, root, "product", ["product_id", "name", "product_subcategory_id"])
+    header = shared("sales_order_header", ["sales_order_id", "customer_id", "territory_id", "status", "modified_date"])
+    product = shared("product", ["product_id", "name", "product_subcategory_id"])
     subcategory = read_table(spark, root, "product_subcategory", ["product_subcategory_id", "name"])
     offer = read_table(spark, root, "special_offer", ["special_offer_id", "type", "discount_pct"])
-    work_order = read_table(spark, root, "work_order", ["product_id", "stocked_qty", "modified_date"])
+    work_order = shared("work_order", ["product_id", "stocked_qty", "modified_date"])
     purchase = read_table(spark, root, "purchase_order_header", ["purchase_order_id", "status", "total_due", "modified_date"])
 
     enriched = (
@@ -139,32 +146,37 @@ def _in(rows: DataFrame, rng: tuple[str, str]) -> DataFrame:
     )
 
 
+def _report_sessions(sessions: DataFrame) -> DataFrame:
+    """The parts of a session that the web reports use, with its month and a hash of the whole row."""
+    hits = F.transform("hits", lambda h: F.struct(
+        h["hit_number"].alias("hit_number"), h["type"].alias("type"), h["page_path"].alias("page_path"),
+        F.struct(h["ecommerce_action"]["action_type"].alias("action_type")).alias("ecommerce_action"),
+        F.transform(h["product"], lambda p: F.struct(*[p[c].alias(c) for c in ("sku", "name", "quantity", "revenue")])).alias("product"),
+    ))
+    columns = ["date", "full_visitor_id", "visit_id", "visit_start_time", "traffic_source", "totals"]
+    return sessions.select(F.substring("date", 1, 6).alias("month"), *columns, hits.alias("hits"), J.session_content().alias("content"))
+
+
 def web_report_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    """All web-session reports; the product-row ones from a single flattening of the sessions."""
+    """All web-session reports from one read of the sessions and one flattening of their products."""
     out = fresh_path(output_root(spark), "web_report_batch")
-    fields = [
-        "full_visitor_id", "visit_id", "traffic_source.source", "totals.visits", "totals.pageviews", "totals.transactions",
-        "totals.bounces", "hits.hit_number", "hits.ecommerce_action.action_type",
-        "hits.product.sku", "hits.product.name", "hits.product.quantity", "hits.product.revenue",
-    ]
-    sessions = read_sessions(spark, root, fields)
-    stage = f"{out}/_product_rows"
-    flat = W.session_product_rows(sessions)
-    flat.write.partitionBy("month").parquet(stage)
-    rows = spark.read.schema(flat.schema).parquet(stage)
-    totals_stage = f"{out}/_session_totals"
-    narrow = sessions.select(F.substring("date", 1, 6).alias("month"), "date", "full_visitor_id", "traffic_source", "totals")
-    narrow.write.partitionBy("month").parquet(totals_stage)
-    totals = spark.read.schema(narrow.schema).parquet(totals_stage)
+
+    def by_month(df: DataFrame, name: str) -> DataFrame:
+        df.write.partitionBy("month").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    stored = by_month(_report_sessions(read_table(spark, root, "web_sessions")), "_sessions")
+    sessions = stored.drop("month")
+    rows = by_month(W.session_product_rows(sessions), "_product_rows")
 
     def span(rng: tuple[str, str]) -> DataFrame:
-        return _in(totals, rng).drop("month")
+        return _in(stored, rng).drop("month")
 
     reports = {
         "monthly_traffic": lambda: W.monthly_traffic(span(W.Q1)),
         "bounce_rate_by_source": lambda: W.bounce_rate_by_source(span(W.JULY)),
-        "bounce_rate_by_source_month": lambda: W.bounce_rate_by_source_month(totals.drop("month")),
-        "daily_unique_visitors": lambda: W.daily_unique_visitors(totals.drop("month")),
+        "bounce_rate_by_source_month": lambda: W.bounce_rate_by_source_month(sessions),
+        "daily_unique_visitors": lambda: W.daily_unique_visitors(sessions),
         "revenue_by_source_period": lambda: W.revenue_by_source_period(_in(rows, W.JUNE)),
         "pageviews_by_purchaser_type": lambda: W.pageviews_by_purchaser_type(_in(rows, W.JUNE_JULY)),
         "transactions_per_purchaser": lambda: W.transactions_per_purchaser(_in(rows, W.JULY)),
@@ -174,9 +186,14 @@ def web_report_batch_job(spark: SparkSession, root: str) -> DataFrame:
         "conversion_funnel_by_source": lambda: W.conversion_funnel_by_source(_in(rows, W.Q1)),
         "revenue_by_product_month": lambda: W.revenue_by_product_month(rows),
         "product_pair_affinity": lambda: W.product_pair_affinity(_in(rows, W.JULY)),
-        "approx_daily_unique_visitors": lambda: W.approx_daily_unique_visitors(totals.drop("month")),
+        "approx_daily_unique_visitors": lambda: W.approx_daily_unique_visitors(sessions),
         "product_copurchase_components": lambda: W.product_copurchase_components(rows),
-        "session_purchaser_metrics": lambda: W.session_purchaser_metrics(sessions.where(F.col("date").between(*W.JUNE_JULY))),
-        "funnel_distinct_visitors": lambda: W.funnel_distinct_visitors(sessions.where(F.col("date").between(*W.Q1))),
+        "session_purchaser_metrics": lambda: W.session_purchaser_metrics(span(W.JUNE_JULY)),
+        "funnel_distinct_visitors": lambda: W.funnel_distinct_visitors(span(W.Q1)),
+        "page_transitions": lambda: J.page_transitions(sessions),
+        "purchase_paths": lambda: J.purchase_paths(sessions),
+        "revenue_attribution_by_source": lambda: J.revenue_attribution(sessions),
+        "source_removal_effect": lambda: J.source_removal_effect(sessions),
+        "visitor_overlap": lambda: J.visitor_overlap(J.daily_visitor_sketches(span(W.Q1)), *W.Q1),
     }
     return _write_all(spark, out, reports)

@@ -8,8 +8,10 @@ from pyspark.sql import types as T
 
 from trellis.functions.columns import element_count, parse_compact_date
 from trellis.session import fresh_path, output_root
-from trellis.sources.shards import append_missing_rows, read_shard_range, write_day_shards
+from trellis.sources.shards import read_shard_range, write_day_shards
+from trellis.sources.sinks import stage
 from trellis.sources.tables import read_table
+from trellis.streaming.snapshots import latest_commit, read_latest_snapshot, snapshot_writer
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -34,6 +36,19 @@ def shard_summary(sessions: DataFrame) -> DataFrame:
     ).select("date", parse_compact_date(F.col("date")).alias("session_date"), "sessions", "hits", "products")
 
 
+def store_summary(fresh: DataFrame, table_root: str) -> None:
+    """Put the counts of `fresh` in place of those stored for the same dates, and keep all other dates.
+
+    The table has one row per day, so each run writes a new version of it whole, partitioned by session date.
+    Readers see the newest complete version; a run that stops halfway leaves the one before in place.
+    """
+    spark = fresh.sparkSession
+    kept = read_latest_snapshot(spark, table_root, SUMMARY_SCHEMA).join(fresh.select("date"), "date", "left_anti")
+    last = latest_commit(spark, table_root)
+    table = kept.unionByName(fresh).repartition("session_date")
+    snapshot_writer(table_root, partition_by=("session_date",))(table, last["batch"] + 1 if last else 0)
+
+
 def ingest_session_shards_job(
     spark: SparkSession,
     root: str,
@@ -48,17 +63,15 @@ def ingest_session_shards_job(
     Passing the same `shard_root` and `table_root` again resumes an earlier
     run: only missing sessions are added, also to dates already stored.  Sessions
     whose date text names no day go to `reject_root` (default: beside the shards).
+    `table_root` holds versions of the table of counts, read with `read_latest_snapshot`.
     """
     base = fresh_path(output_root(spark), "ingest_session_shards")
     shard_root = shard_root or f"{base}/shards"
     table_root = table_root or f"{base}/by_session_date"
     write_day_shards(read_table(spark, root, "web_sessions"), shard_root, reject_root or f"{shard_root}-rejects")
     ranged = read_shard_range(spark, shard_root, start, end, ["hits.product.sku"])
-    append_missing_rows(shard_summary(ranged), table_root, "session_date")
-    table = spark.read.schema(SUMMARY_SCHEMA).parquet(table_root).where((F.col("date") >= start) & (F.col("date") <= end))
-    # late sessions add a newer row for their date, and a date only ever grows
-    latest = table.groupBy("date").agg(F.max(F.struct("sessions", "hits", "products", "session_date")).alias("row"))
-    return latest.select("date", "row.*").select(*SUMMARY_SCHEMA.fieldNames()).orderBy("date")
+    store_summary(stage(spark, shard_summary(ranged), "shard_summary"), table_root)
+    return read_latest_snapshot(spark, table_root, SUMMARY_SCHEMA).where(F.col("date").between(start, end)).orderBy("date")
 
 
 INGEST_SESSION_SHARDS_SQL = """

@@ -45,13 +45,22 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
     return counts.join(totals, "page").select("page", "next_page", "views", (F.col("views") / F.col("total")).alias("share"))
 
 
+def session_content() -> Column:
+    """A hash of a whole session row, by which repeated rows are known."""
+    return F.sha2(F.to_json(F.struct("*")), 256)
+
+
 def _touches(sessions: DataFrame) -> DataFrame:
-    """Visitor, start, source and revenue of each session; fully identical rows count once."""
+    """Visitor, start, source and revenue of each session; fully identical rows count once.
+
+    Sessions that already carry `content`, their `session_content`, need only the columns named here.
+    """
+    content = F.col("content") if "content" in sessions.columns else session_content()
     return sessions.select(
         F.col("full_visitor_id").alias("visitor"), F.col("visit_start_time").alias("at"),
         F.coalesce("traffic_source.source", F.lit(DIRECT)).alias("source"),
         F.greatest(F.coalesce(session_revenue(), F.lit(0)), F.lit(0)).alias("revenue"),
-        F.sha2(F.to_json(F.struct("*")), 256).alias("content"),
+        content.alias("content"),
     ).distinct()
 
 

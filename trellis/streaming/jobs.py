@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from trellis.functions.columns import round_ratio, year_month_text
 from trellis.plans.web import ADD_TO_CART, MICROS, PURCHASE, REMOVE_FROM_CART, VIEW
 from trellis.session import checkpoint_root, fresh_path, output_root
-from trellis.sources.schemas import SALES_ORDER_DETAIL
-from trellis.sources.tables import stream_table, table_path
+from trellis.sources.tables import path_exists, stream_table, table_path
 from trellis.streaming.snapshots import read_latest_snapshot, snapshot_writer
 
 
@@ -60,6 +59,16 @@ def _run_aggregate(
     return read_latest_snapshot(spark, out, schema)
 
 
+def append_stream(
+    spark: SparkSession, name: str, rows: DataFrame, out: str | None, checkpoint: str | None, trigger: dict | None
+) -> DataFrame:
+    """Append a stream's rows to a Parquet table, each micro-batch once, and return the table."""
+    out, checkpoint = _folders(spark, name, out, checkpoint)
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    _run(writer, trigger)
+    return spark.read.schema(rows.schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], rows.schema)
+
+
 # ---------------------------------------------------------------- web sessions
 
 
@@ -197,19 +206,7 @@ def stream_order_line_dedupe_job(
     so a replayed batch is never appended twice.
     """
     lines = stream_table(spark, source or table_path(root, "sales_order_detail"), "sales_order_detail", None, files_per_trigger)
-    out, checkpoint = _folders(spark, "stream_order_line_dedupe", out, checkpoint)
-    writer = (
-        lines.dropDuplicates(["sales_order_detail_id"])
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
-    _run(writer, trigger)
-    try:
-        return spark.read.schema(SALES_ORDER_DETAIL).parquet(out)
-    except Exception:
-        return spark.createDataFrame([], SALES_ORDER_DETAIL)
+    return append_stream(spark, "stream_order_line_dedupe", lines.dropDuplicates(["sales_order_detail_id"]), out, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), final table state

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,25 +21,32 @@ from trellis.sources.tables import path_exists
 COMMIT = "batch long, attempt string"
 
 
-def snapshot_writer(out: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+def snapshot_writer(
+    out: str, finish: Callable[[DataFrame], DataFrame] | None = None, partition_by: tuple[str, ...] = ()
+) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function writing each complete result under `out`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
         attempt = uuid.uuid4().hex
-        result.write.mode("errorifexists").parquet(f"{out}/results/{batch_id}-{attempt}")
+        result.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{out}/results/{batch_id}-{attempt}")
         done = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT)
         done.coalesce(1).write.mode("append").parquet(f"{out}/commits")
 
     return write
 
 
+def latest_commit(spark: SparkSession, out: str) -> Row | None:
+    """Batch number and attempt of the newest complete result under `out`, if there is one."""
+    commits = f"{out}/commits"
+    if not path_exists(spark, commits):
+        return None
+    return spark.read.schema(COMMIT).parquet(commits).orderBy(F.desc("batch"), "attempt").first()
+
+
 def read_latest_snapshot(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """The newest complete result under `out`; empty with `schema` when no batch has run."""
-    commits = f"{out}/commits"
-    latest = None
-    if path_exists(spark, commits):
-        latest = spark.read.schema(COMMIT).parquet(commits).orderBy(F.desc("batch"), "attempt").first()
+    latest = latest_commit(spark, out)
     if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/results/{latest['batch']}-{latest['attempt']}")
+    return spark.read.schema(schema).parquet(f"{out}/results/{latest['batch']}-{latest['attempt']}").select(*schema.fieldNames())
