@@ -111,6 +111,23 @@ def test_unfinished_snapshot_is_not_read(spark, tmp_path):
     assert read_latest_snapshot(spark, f"{out}/none", rows.schema).count() == 0
 
 
+def test_only_changed_keys_are_written_and_the_newest_committed_row_counts(spark, dirs):
+    src, out, ck = dirs
+    sessions = read_table(spark, data_root("sf0.001"), "web_sessions").where("date BETWEEN '20170101' AND '20170110'")
+    for days in ("date < '20170108'", "date >= '20170107'"):
+        sessions.where(days).coalesce(1).write.mode("append").parquet(src)
+        result = J.stream_revenue_by_source_daily_job(spark, "", source=src, out=out, checkpoint=ck)
+    changes = spark.read.parquet(f"{out}/changes")
+    written = {r.batch: r.first for r in changes.groupBy("batch").agg(F.min("date").alias("first")).collect()}
+    assert sorted(written.values()) == ["20170101", "20170107"]
+    changes.where("batch = 0").drop("batch", "attempt").write.parquet(f"{out}/changes/batch=99/attempt=cut-off")  # never committed
+    again = J.stream_revenue_by_source_daily_job(spark, "", source=src, out=out, checkpoint=ck)
+    twice = sessions.union(sessions.where("date = '20170107'")).groupBy("date", "traffic_source.source").agg(F.sum("totals.transactions"))
+    expected = [tuple(r) for r in twice.collect()]
+    for got in (result, again):
+        assert_same_rows(got.select("date", "source", "transactions"), expected)
+
+
 def test_a_single_file_can_be_streamed_by_its_uri(spark, sf0001, tmp_path):
     query = stream_table(spark, f"file://{sf0001}/daily_cases.parquet", "daily_cases", ["location"]).writeStream.format("memory").queryName("one_file")
     query.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination(60)

@@ -26,7 +26,7 @@ from trellis.functions.columns import round_ratio, year_month_text
 from trellis.plans.web import ADD_TO_CART, MICROS, PURCHASE, REMOVE_FROM_CART, VIEW
 from trellis.session import checkpoint_root, fresh_path, output_root
 from trellis.sources.tables import path_exists, stream_table, table_path
-from trellis.streaming.snapshots import read_latest_snapshot, snapshot_writer
+from trellis.streaming.snapshots import changes_writer, read_latest_rows, read_latest_snapshot, snapshot_writer
 
 
 def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -59,6 +59,15 @@ def _run_aggregate(
     return read_latest_snapshot(spark, out, schema)
 
 
+def _run_changes(
+    spark: SparkSession, name: str, agg: DataFrame, keys: list[str], out: str | None, checkpoint: str | None, trigger: dict | None
+) -> DataFrame:
+    """Like `_run_aggregate` for results with many keys: each micro-batch writes only the keys it changed."""
+    out, checkpoint = _folders(spark, name, out, checkpoint)
+    _run(agg.writeStream.outputMode("update").foreachBatch(changes_writer(out)).option("checkpointLocation", checkpoint), trigger)
+    return read_latest_rows(spark, out, agg.schema, keys)
+
+
 def append_stream(
     spark: SparkSession, name: str, rows: DataFrame, out: str | None, checkpoint: str | None, trigger: dict | None
 ) -> DataFrame:
@@ -139,7 +148,7 @@ def stream_revenue_by_source_daily_job(
     agg = s.groupBy("date", F.col("traffic_source.source").alias("source")).agg(
         (F.sum(session_revenue) / MICROS).alias("revenue"), F.sum("totals.transactions").alias("transactions")
     )
-    result = _run_aggregate(spark, "stream_revenue_by_source_daily", agg, None, out, checkpoint, trigger)
+    result = _run_changes(spark, "stream_revenue_by_source_daily", agg, ["date", "source"], out, checkpoint, trigger)
     return result.orderBy("date", F.col("source").asc_nulls_first())
 
 
@@ -168,7 +177,7 @@ def stream_abandoned_carts_job(
         (F.col("h.ecommerce_action.action_type") != ADD_TO_CART).alias("cleared"), F.col("p.quantity").alias("quantity"),
     )
     agg = events.groupBy("full_visitor_id", F.col("p.sku").alias("sku")).agg(F.max(event).alias("event"))
-    return _run_aggregate(spark, "stream_abandoned_carts", agg, _open_carts, out, checkpoint, trigger)
+    return _open_carts(_run_changes(spark, "stream_abandoned_carts", agg, ["full_visitor_id", "sku"], out, checkpoint, trigger))
 
 
 # ---------------------------------------------------------------- daily cases

@@ -1,10 +1,15 @@
 """Exactly-once result tables for streaming aggregates.
 
+Small results are stored whole, large ones as their changes.
+
 A streaming aggregate in complete mode emits its whole result after every
 micro-batch.  `snapshot_writer` stores each emission in a folder of its own and
 then adds a line to the table of commits.  Readers take the latest commit and
 open only the folder it names, so an attempt that was cut off is never seen,
 and a micro-batch replayed after a failure adds a second, equal result.
+
+In update mode a micro-batch emits only the keys that it changed.  `changes_writer` stores these, with the
+same table of commits, and `read_latest_rows` takes the newest row of each key.
 """
 
 from __future__ import annotations
@@ -21,6 +26,10 @@ from trellis.sources.tables import path_exists
 COMMIT = "batch long, attempt string"
 
 
+def _commit(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    spark.createDataFrame([(batch_id, attempt)], COMMIT).coalesce(1).write.mode("append").parquet(f"{out}/commits")
+
+
 def snapshot_writer(
     out: str, finish: Callable[[DataFrame], DataFrame] | None = None, partition_by: tuple[str, ...] = ()
 ) -> Callable[[DataFrame, int], None]:
@@ -30,12 +39,32 @@ def snapshot_writer(
         result = finish(batch) if finish else batch
         attempt = uuid.uuid4().hex
         result.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{out}/results/{batch_id}-{attempt}")
-        done = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT)
-        done.coalesce(1).write.mode("append").parquet(f"{out}/commits")
+        _commit(batch.sparkSession, out, batch_id, attempt)
+
+    return write
+
+
+def changes_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function storing the rows that each micro-batch changed under `out`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{out}/changes/batch={batch_id}/attempt={attempt}")
+        _commit(batch.sparkSession, out, batch_id, attempt)
 
     return write
 
 
+def read_latest_rows(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest committed row of each key under `out`; empty with `schema` when no batch has run."""
+    if not path_exists(spark, f"{out}/commits"):
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    done = spark.read.schema(COMMIT).parquet(f"{out}/commits")
+    changes = spark.read.schema(stored).parquet(f"{out}/changes").join(done, ["batch", "attempt"], "left_semi")
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), "batch").alias("row")).select("row.*")
+
+
 def latest_commit(spark: SparkSession, out: str) -> Row | None:
     """Batch number and attempt of the newest complete result under `out`, if there is one."""
     commits = f"{out}/commits"
