@@ -20,6 +20,7 @@ from trellis.sources.sinks import stage
 SHARDS = 2
 SLOT_BITS = 25  # the table of active phrases has this many bits as its index: 32 MB, whatever the corpus
 NEVER = 255
+CHUNK_MASK = (1 << 30) - 1
 FLUSH = 2_000_000  # phrases a task gathers before it adds up equal ones
 UNKNOWN = "und"
 _SPELLED = ["lang", "phrase", "key", "lefts", "rights", "inner", "n"]
@@ -74,7 +75,9 @@ def _count(docs: DataFrame, shared: Broadcast[bytes], scan: int, shards: int, lo
         keys, since, chunk = (np.concatenate([p[i] for p in parts]) for i in range(3))
         sizes = np.repeat(np.array([p[3] for p in parts], dtype=np.int32), [len(p[0]) for p in parts])
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-        columns = keys.view(np.int64), sizes[first], since[first].astype(np.int32), n, chunk[first]
+        # mixed with the key, so that the smallest number is another chunk for each phrase and none spells most of them
+        mixed = chunk[first] ^ (keys & np.uint64(CHUNK_MASK)).astype(np.int32)
+        columns = keys.view(np.int64), sizes[first], since[first].astype(np.int32), n, mixed
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "size", "since", "n", "chunk"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +128,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
     """
     spark, table = docs.sparkSession, np.full(1 << slot_bits, NEVER, dtype=np.uint8)
     counting, done, new, scan = None, [], [0], 0
+    chunk = F.col("chunk").bitwiseXOR(F.col("key").bitwiseAND(CHUNK_MASK).cast("int"))
     while scan < shards or any(new[-shards:]):
         shared = _send(docs, table)
         counts = _count(docs, shared, scan, shards, longest)
@@ -134,7 +138,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
         ended = F.col("since") <= scan + 1 - shards
         counts = stage(spark, counts.where((F.col("n") >= least) | ~ended), "phrase_counts")
         shared.destroy()
-        done.append(counts.where(ended).select("key", "size", "n", "chunk"))
+        done.append(counts.where(ended).select("key", "size", "n", chunk.alias("chunk")))
         counting = counts.where(~ended)
         scan += 1
         new.append(_mark(table, counts.where((F.col("n") >= least) & (F.col("size") < longest)), scan))
