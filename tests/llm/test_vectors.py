@@ -3,9 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from trellis.llm.near_vectors import near_duplicate_vectors, within_reach
+from trellis.llm.near_vectors import audited_search, build_graph, link_recall, near_duplicate_vectors
 from trellis.llm.vector_search import nearest_vectors
-from trellis.llm.vectors import centroids
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -43,14 +42,35 @@ def test_a_group_over_many_shards_keeps_its_links(spark):
     assert links.max() > 300 and [r.n_links for r in rows] == links.tolist()
 
 
-def test_shards_out_of_reach_hold_no_partner():
+def test_links_across_shards_are_found_and_measured(spark):
+    """Pairs right at the border of the range, and a chain of neighbours that runs through many shards."""
     rng = np.random.default_rng(5)
-    spots = rng.normal(size=(12, 8)) * 3
-    x = np.concatenate([s + rng.normal(size=(60, 8)) for s in spots])
+    x = rng.normal(size=(3_000, 24))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    home, reach = within_reach(x, centroids(x, 12), 0.9)
-    a, b = np.nonzero(x @ x.T >= 0.9)
-    assert (home[a] != home[b]).any() and reach[a, home[b]].all() and reach.mean() < 0.7
+    aside = rng.normal(size=(1_000, 24))
+    aside -= (aside * x[:1_000]).sum(axis=1, keepdims=True) * x[:1_000]
+    x[1_000:2_000] = 0.93 * x[:1_000] + (1 - 0.93**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    turn = np.linspace(0, 2, 60)[:, None]
+    x[2_000:2_060] = np.cos(turn) * np.eye(24)[0] + np.sin(turn) * np.eye(24)[1]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table, 0.9, shard_rows=150).cache()
+    rows = {r.vec_id: r for r in found.collect()}
+    links = (x @ x.T >= 0.9).sum(axis=1) - 1
+    seen = np.array([rows[i].n_links for i in range(len(x))])
+    assert (seen <= links).all() and seen.sum() >= 0.97 * links.sum()
+    assert {rows[i].component_id for i in range(2_000, 2_060)} == {rows[2_000].component_id}
+    assert abs(link_recall(table, found, 0.9, sample_rows=len(x)) - seen.sum() / links.sum()) < 1e-9
+    assert link_recall(table.limit(0), found) == 1.0
+
+
+def test_range_search_reaches_a_whole_dense_region():
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(800, 16))
+    x[:500] = x[0] + rng.normal(scale=0.2, size=(500, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    truth = x @ x.T >= 0.9
+    found = np.concatenate([f for _, f in audited_search(x, build_graph(x), x, 0.9)])
+    assert not (found & ~truth).any() and found.sum() >= 0.99 * truth.sum()
 
 
 def test_nearest_vectors(spark):
