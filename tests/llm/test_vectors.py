@@ -94,6 +94,18 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_inner_products_of_vectors_with_very_different_norms(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1_500, 16)) * np.exp(rng.normal(size=(1_500, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    near = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20).collect():
+        near.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    assert sum(len(near[i] & set(np.argsort(-scores[i])[:20].tolist())) for i in near) >= 0.9 * 20 * len(near)
+
+
 def test_vectors_of_two_lengths(spark):
     rng = np.random.default_rng(4)
     x = [*rng.normal(size=(60, 8)).tolist(), *rng.normal(size=(30, 5)).tolist()]

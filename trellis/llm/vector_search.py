@@ -61,7 +61,8 @@ def nearest_vectors(
 
     `rows` has `vec_id, embedding`; `is_query` chooses the queries among them.  Centroids of both vector
     halves are fitted on a bounded sample, every vector is indexed under its pair.  A query visits pairs
-    by summed distance until they hold `share` of all vectors, and these are ranked exactly.  Cells with
+    by summed distance until they hold `share` of all vectors, and these are ranked exactly.  Distance here is the negated
+    inner product with a centroid, the measure of the ranking, so vectors may differ in length (norm).  Cells with
     the same first centroid are stored in blocks of about `block_rows`, so one very frequent vector is spread
     over tasks and each task returns at most `k` rows a query.  Queries are dealt into blocks of that size too.
 
@@ -103,7 +104,7 @@ def _search(vectors: DataFrame, is_query: Column, k: int, share: float, centroid
             x = matrix(batch.column("vector"))
             out = []
             for row, v in enumerate(x):
-                taken = visited_cells(((first - v[:half]) ** 2).sum(axis=1), ((second - v[half:]) ** 2).sum(axis=1), sizes, max(wanted, k + 1))
+                taken = visited_cells(-first @ v[:half], -second @ v[half:], sizes, max(wanted, k + 1))
                 out += [(row, a, part, taken[a].tobytes()) for a in np.flatnonzero((taken & (sizes > 0)).any(axis=1)) for part in range(parts[a])]
             if out:
                 row, a, part, cells = zip(*out)
