@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from trellis.llm.collocations import collocations
+from trellis.llm import filter_audit
 from trellis.llm.filter_audit import filter_interactions, text_filters
 from trellis.llm.packing import pack_documents
 
@@ -125,3 +126,17 @@ def test_filter_audit(spark, texts):
     assert {(r.part, r.filter_order, r.step): list(r)[3:] for r in out.collect()} == expected
     assert out.columns[3:] == ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
     assert filter_interactions(docs.limit(0), labels, text_filters()).count() == 0
+
+
+def test_failing_rows_are_never_collected_for_a_join(spark, texts, monkeypatch):
+    plans, real = {}, {name: getattr(filter_audit, name) for name in ("stage", "publish")}
+    for name, write in real.items():
+        def kept(spark, df, table, write=write, **options):
+            plans[table] = df._jdf.queryExecution().executedPlan().toString()
+            return write(spark, df, table, **options)
+        monkeypatch.setattr(filter_audit, name, kept)
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    filter_interactions(_docs(spark, texts), labels, text_filters(least_words=20))
+    for table in ("failing_rows", "filter_counts"):
+        joins = re.findall(r"\w+Join (?:\[.*?\], ){2}Left\w+", plans[table])
+        assert joins and all(j.startswith("SortMergeJoin") for j in joins)

@@ -34,7 +34,8 @@ def filter_interactions(docs: DataFrame, labels: DataFrame, filters: dict[str, C
 
     A single scan writes one table of failing rows per filter.  For each set of filters that may come first,
     a semi-join of a filter's failing rows with theirs gives what is redundant, an anti-join what the filter
-    removes itself.  Rows that pass all filters are only counted.
+    removes itself.  Rows that pass all filters are only counted.  Tables that grow with the corpus are joined by
+    merging: their files are small for the rows that they hold, so Spark would collect them on the driver.
 
     `docs` has `doc_id, text, source`, `labels` has `doc_id, quality, toxic`; other columns are ignored.  A NULL
     text reads as empty, a NULL source as the empty string.  Every row counts, those that share a `doc_id` too; a
@@ -50,18 +51,18 @@ def filter_interactions(docs: DataFrame, labels: DataFrame, filters: dict[str, C
     fails = rows.select("doc_id", "part", "row", F.explode("failed").alias("filter"))
     if repeats:
         # the first of each text is told by its id, so no task has to hold all copies of a text
-        first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
+        first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL").hint("merge")
         again = rows.where("doc_id IS NOT NULL").join(first, ["doc_id", "digest"], "left_anti")
         fails = fails.unionByName(again.select("doc_id", "part", "row", F.lit(repeats).alias("filter")))
     marked = labels.groupBy("doc_id").agg(*[F.max(F.col(c) == 1).alias(name) for name, c in LOSSES.items()])
-    fails = fails.join(marked, "doc_id", "left").select("part", "row", "filter", *[F.coalesce(name, F.lit(False)).alias(name) for name in LOSSES])
+    fails = fails.join(marked.hint("merge"), "doc_id", "left").select("part", "row", "filter", *[F.coalesce(name, F.lit(False)).alias(name) for name in LOSSES])
     fails = publish(spark, fails, "failing_rows", out=f"{checkpoint_root(spark)}/stages", partition_by=["filter"])
 
     sets = [("".join(s), f) for f in names for n in range(len(names)) for s in combinations([x for x in names if x != f], n)]
     before = F.explode(F.filter(F.array(*[F.struct(F.lit(s).alias("earlier"), F.lit(f).alias("f")) for s, f in sets]), lambda s: s["f"] == F.col("filter")))
     due = fails.withColumn("set", before).select("part", "row", "filter", *LOSSES, F.col("set.earlier").alias("earlier"))
     prefixes = sorted({s for s, _ in sets if s})
-    gone = fails.select("row", F.explode(F.filter(F.array(*[F.lit(s) for s in prefixes]), lambda s: F.contains(s, F.col("filter")))).alias("earlier"))
+    gone = fails.select("row", F.explode(F.filter(F.array(*[F.lit(s) for s in prefixes]), lambda s: F.contains(s, F.col("filter")))).alias("earlier")).hint("merge")
 
     keys = ["part", "filter", "earlier"]
     removed = due.join(gone, ["row", "earlier"], "left_anti").groupBy(*keys).agg(F.count("*").alias("removed"), *[F.count_if(name).alias(name) for name in LOSSES])
