@@ -27,6 +27,23 @@ def test_frequent_baskets(spark):
     assert baskets.frequent_baskets(spark.createDataFrame([], "sales_order_id long, product_id long")).count() == 0
 
 
+def test_only_baskets_with_a_frequent_set_are_carried_on(spark, monkeypatch):
+    """Long baskets whose products rarely meet: each product is frequent, one pair is."""
+    rng = random.Random(4)
+    rows = [(i, p) for i in range(1000) for p in [*rng.sample(range(10, 400), 20), *([1, 2, 3] if i < 50 else [])]]
+    rounds, stage = [], baskets.stage
+
+    def kept(spark, df, name):
+        stored = stage(spark, df, name)
+        rounds.extend([stored.count()] if name == "grown_sets" else [])
+        return stored
+
+    monkeypatch.setattr(baskets, "stage", kept)
+    found = baskets.frequent_baskets(spark.createDataFrame(rows, "sales_order_id long, product_id long"), 0.03)
+    assert {(r.products, r.orders) for r in found.collect()} == {("1,2", 50), ("1,3", 50), ("2,3", 50), ("1,2,3", 50)}
+    assert rounds[1:] == [50, 0]
+
+
 def test_recommendations_beat_the_most_popular_products(spark):
     """Made-up customers of two tastes: each buys from its own 30 products, the last purchase is held out."""
     rng = random.Random(8)
