@@ -2,11 +2,12 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from trellis.sources.tables import read_table
-from trellis.streaming.reminders import DAY, stream_cart_reminders_job
+from trellis.streaming.reminders import DAY, _judge_visits, stream_cart_reminders_job
 
 
 def _expected(sessions) -> list[tuple]:
@@ -48,3 +49,33 @@ def test_weeks_that_arrive_one_by_one_with_repeats_and_restarts(spark, sf0001, t
     again = stream_cart_reminders_job(spark, "", source=source, **places)
     expected = _expected(sessions.collect())
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, again.collect()), key=str) == expected and expected
+
+
+class _State:
+    """The state of one group, as a state function sees it."""
+
+    exists, held, timer = False, None, None
+
+    def __init__(self, watermark):
+        self.watermark = watermark
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark * 1000
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        self.timer = at
+
+
+def test_one_call_judges_many_visitors():
+    added = [{"sku": "a", "place": 1, "cleared": False}]
+    visits = pd.DataFrame([(f"v{i}", i, added if i % 2 else None) for i in range(100)], columns=["full_visitor_id", "visit_start_time", "events"])
+    state = _State(DAY + 49)
+    (sent,) = _judge_visits((7,), iter([visits]), state)
+    assert [tuple(r) for r in sent.itertuples(index=False)] == [(f"v{i}", i, i + DAY, 1) for i in range(1, 50, 2)]
+    assert state.timer == (DAY + 50) * 1000 - 1
+    state.watermark = 3 * DAY
+    (sent,) = _judge_visits((7,), iter([]), state)
+    assert list(sent.full_visitor_id) == [f"v{i}" for i in range(51, 100, 2)]
