@@ -1,6 +1,7 @@
 """Order checks worked out by hand, and properties of the customer segments."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -44,3 +45,16 @@ def test_few_customers(spark):
     same = [(i, dt.datetime(2014, 1, 1), 5, Decimal(7)) for i in range(3)]
     assert {r.segment for r in C.customer_segments(_orders(spark, same)).collect()} == {1}
     assert C.customer_segments(_orders(spark, [])).count() == 0
+
+
+def test_checked_lines_are_exchanged_by_order_only(spark, monkeypatch):
+    lines = spark.createDataFrame(
+        [(1, 1, Decimal("2")), (1, 1, Decimal("2")), (1, 2, Decimal("3")), (2, 3, Decimal("4")), (3, 4, Decimal("5"))],
+        "sales_order_id long, sales_order_detail_id long, line_total decimal(38,6)",
+    )
+    header = spark.createDataFrame([(1, Decimal("5")), (2, Decimal("9")), (4, Decimal("0"))], "sales_order_id long, sub_total decimal(19,4)")
+    monkeypatch.setattr(C, "stage", lambda spark, df, name: df)
+    found = C.checked_lines(lines, header)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sales_order_id" in plan and not re.search(r"hashpartitioning\([^()]*sales_order_detail_id", plan)
+    assert sorted((r.sales_order_detail_id, r.passed) for r in found.collect()) == [(1, True), (2, True), (3, False), (4, False)]

@@ -31,6 +31,17 @@ def order_states(lines: DataFrame, header: DataFrame) -> DataFrame:
     return both.select("sales_order_id", F.coalesce("lines", F.lit(0)).alias("lines"), "lines_total", "sub_total", state.alias("state"))
 
 
+def checked_lines(lines: DataFrame, header: DataFrame) -> DataFrame:
+    """Every different line once, with whether its order `passed` all checks, as a stored table.
+
+    Whole lines are exchanged a single time, by order: equal lines, an order's total and its verdict all meet there.
+    """
+    lines = lines.repartition("sales_order_id").distinct()
+    passed = order_states(lines, header).select("sales_order_id", (F.col("state") == "ok").alias("passed"))
+    found = lines.join(passed, "sales_order_id", "left").select(*lines.columns, F.coalesce("passed", F.lit(False)).alias("passed"))
+    return stage(lines.sparkSession, found, "order_lines")
+
+
 def customer_segments(header: DataFrame, k: int = SEGMENTS, status: int = SHIPPED, seed: int = 7) -> DataFrame:
     """Customers in `k` segments by time since the last order, number of orders and their value (k-means).
 
@@ -130,11 +141,11 @@ def customer_value_forecast(header: DataFrame, cutoff: str = "2014-01-01", statu
 
 def reconcile_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Write lines of orders that pass as `order_lines_clean` and all others as `order_lines_quarantine`; return the states."""
-    lines = stage(spark, read_table(spark, root, "sales_order_detail").distinct(), "order_lines")
-    states = publish(spark, order_states(lines, read_table(spark, root, "sales_order_header", ["sales_order_id", "sub_total"])), "reconcile_orders")
-    passed = states.where("state = 'ok'").select("sales_order_id")
-    publish(spark, lines.join(passed, "sales_order_id", "left_semi"), "order_lines_clean")
-    publish(spark, lines.join(passed, "sales_order_id", "left_anti"), "order_lines_quarantine")
+    header = read_table(spark, root, "sales_order_header", ["sales_order_id", "sub_total"])
+    lines = checked_lines(read_table(spark, root, "sales_order_detail"), header)
+    states = publish(spark, order_states(lines, header), "reconcile_orders")
+    publish(spark, lines.where("passed").drop("passed"), "order_lines_clean")
+    publish(spark, lines.where("NOT passed").drop("passed"), "order_lines_quarantine")
     return states
 
 
