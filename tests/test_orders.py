@@ -62,6 +62,38 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert hits > plain
 
 
+def test_recommendations_take_ids_beyond_32_bits(spark):
+    rng = random.Random(9)
+    rows = [(c, p, 1) for c in range(40) for p in rng.sample(range(20), 5 + c % 9)]
+    far = [(c + 2**40, p - 2**35, n) for c, p, n in rows]
+    found = baskets.recommend_products(spark.createDataFrame(far, "customer_id long, product_id long, orders long"), k=8).collect()
+    bought = {(c, p) for c, p, _ in far}
+    places = defaultdict(list)
+    for r in found:
+        assert (r.customer_id, r.product_id) not in bought and -(2**35) <= r.product_id < 20 - 2**35
+        places[r.customer_id].append(r.rank)
+    assert {c: sorted(p) for c, p in places.items()} == {c + 2**40: list(range(1, 1 + min(8, 15 - c % 9))) for c in range(40)}
+
+
+def test_customers_send_few_offers(spark, monkeypatch):
+    """Each customer sends the best new products of a block of products, however many they have bought; ties go to the smaller id."""
+    monkeypatch.setattr(baskets, "CUSTOMER_BLOCK", 7)
+    monkeypatch.setattr(baskets, "PRODUCT_BLOCK", 30)
+    rng = random.Random(10)
+    taste = lambda: [float(rng.randint(-3, 3)) for _ in range(3)]
+    products = {p: taste() for p in range(100)}
+    customers = {c: (taste(), rng.sample(range(100), c)) for c in range(0, 101, 4)}
+    offers = baskets.best_offers(
+        spark.createDataFrame([(c, f, known) for c, (f, known) in customers.items()], "customer_id long, features array<float>, known array<long>"),
+        spark.createDataFrame(list(products.items()), "product_id long, features array<float>"), 3,
+    ).collect()
+    assert len(offers) <= len(customers) * 3 * (100 // 30 + 1)
+    for c, (features, known) in customers.items():
+        score = {p: sum(a * b for a, b in zip(features, f)) for p, f in products.items() if p not in known}
+        got = sorted((-r.score, r.product_id) for r in offers if r.customer_id == c)[:3]
+        assert got == sorted((-s, p) for p, s in score.items())[:3]
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_stock_at_order(spark, scale, request):
     root = request.getfixturevalue(scale)
