@@ -3,16 +3,18 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from trellis.llm.collocations import collocations
-from trellis.llm import filter_audit
+from trellis.llm import filter_audit, packing
 from trellis.llm.filter_audit import filter_interactions, text_filters
 from trellis.llm.packing import pack_documents
 
@@ -57,6 +59,20 @@ def test_packing(spark, texts):
     assert pack_documents(_docs(spark, texts).limit(0), definition).count() == 0
 
 
+def test_encoding_holds_little_beside_the_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = random.Random(12)
+    column = pa.array([" ".join(rng.choice(["on", "off", "city", "the"]) for _ in range(500)) for _ in range(3_000)])
+    for _ in packing._encoded(column[:2_000], definition):  # tables kept for all later slices
+        pass
+    tracemalloc.start()
+    rows = sum(len(counts) for _, _, _, counts in packing._encoded(column, definition))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(column) and peak < 30_000_000
+
+
 @pytest.mark.parametrize("shards, slot_bits", [(2, 25), (3, 8)])
 def test_collocations(spark, texts, shards, slot_bits):
     count, totals = Counter(), Counter()

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trellis.llm.words import SLICE_BYTES, hash_ranges
+from trellis.llm.words import hash_ranges
 from trellis.sources.sinks import stage
 
 KNOWN_IDS = 8_000_000  # ids a task keeps for units it has met; beyond it the store starts afresh
 CHUNK_BYTES = 50_000  # new units go to the tokenizer in texts of about this size
-ROW_IDS = 4_000_000  # ids that go into one batch of pieces
+ROW_IDS = 1_000_000  # ids that go into one batch of pieces
+SLICE_BYTES = 500_000  # texts are encoded in slices of about this size, so temporary arrays stay small
 _BLANK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _tokenizers: dict[str, "_Units"] = {}
 
@@ -107,11 +108,17 @@ def _encoded(texts: pa.Array, definition: str) -> Iterator[tuple[int, int, np.nd
         row = end
 
 
+def _binary(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of `values` between each two `bounds`, one after the other."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1_024, end_id: int = 0) -> DataFrame:
     """Lay all documents end to end, each closed by `end_id`, and cut them into sequences of `length` ids.
 
     `tokenizer` is the definition of a byte-level BPE tokenizer as JSON, so executors need no file.  Texts are
-    encoded once.  The first pass writes their ids, with the ids before them in their partition.  Totals of the
+    encoded once.  The first pass writes their ids, as bytes and in 16 bits each if all ids of the vocabulary fit,
+    because readers need far less memory for those than for lists of numbers.  Totals of the
     partitions, summed in order, then give every document its place in the whole, and the second pass cuts it
     where a sequence ends.  All sequences but the last are full, so no more than one needs padding.
 
@@ -121,37 +128,39 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1_024, end_id:
     numbers, low byte first.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
+    width = "<u2" if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 2**16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
             for row, end, ids, counts in _encoded(batch.column("text"), tokenizer):
                 ends = np.cumsum(counts + 1)
-                closed = np.full(int(ends[-1]), end_id, dtype=np.int32)
+                closed = np.full(int(ends[-1]), end_id, dtype=width)
                 inside = np.ones(len(closed), dtype=bool)
                 inside[ends - 1] = False
                 closed[inside] = ids
-                lists = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), closed)
+                packed = _binary(np.concatenate(([0], ends)), closed)
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("part"), pa.array(before + ends - counts - 1), lists], names=["doc_id", "part", "before", "ids"]
+                    [part.column("doc_id"), part.column("part"), pa.array(before + ends - counts - 1), pa.array(before + ends), packed],
+                    names=["doc_id", "part", "before", "after", "ids"],
                 )
                 before += int(ends[-1])
 
     numbered = docs.select("doc_id", "text", F.spark_partition_id().alias("part"))
-    encoded = stage(spark, numbered.mapInArrow(encode, "doc_id long, part int, before long, ids array<int>"), "token_ids")
+    encoded = stage(spark, numbered.mapInArrow(encode, "doc_id long, part int, before long, after long, ids binary"), "token_ids")
 
     # one row per partition; written first, so that its size is known and the ids need no shuffle
-    totals = encoded.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("total"))
+    totals = encoded.groupBy("part").agg(F.max("after").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = stage(spark, totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("origin")), "partition_origins")
     placed = encoded.join(totals, "part").select("doc_id", (F.col("origin") + F.col("before")).alias("place"), "ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("ids")
-            bounds = column.offsets.to_numpy().astype(np.int64)
-            ids, place = column.values.to_numpy(), batch.column("place").to_numpy()
+            column, place = batch.column("ids").cast(pa.large_binary()), batch.column("place").to_numpy()
+            ids = np.frombuffer(column.buffers()[2] or b"", width)
+            bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] // ids.itemsize
             sizes = np.diff(bounds)
             pieces = (place + sizes - 1) // length - place // length + 1
             owner = np.repeat(np.arange(len(sizes)), pieces)
@@ -163,8 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1_024, end_id:
             edges = np.append(bounds[owner] + start, bounds[-1]) - bounds[0]
             for a in range(0, len(owner), 1 + ROW_IDS // length):
                 b = min(len(owner), a + 1 + ROW_IDS // length)
-                data = np.ascontiguousarray(ids[bounds[0] + edges[a] : bounds[0] + edges[b]], dtype="<u4")
-                column = pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((4 * (edges[a : b + 1] - edges[a])).astype(np.int32)), pa.py_buffer(data)])
+                column = _binary(edges[a : b + 1] - edges[a], ids[bounds[0] + edges[a] : bounds[0] + edges[b]].astype("<u4"))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(owner[a:b])), *(pa.array(c[a:b]) for c in (start, end - start, sizes[owner], sequence, (place[owner] + start) % length)), column,
                 ], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
